@@ -28,10 +28,11 @@ def parse_double(c: Column) -> Column:
     return F.when(F.isnan(d), F.lit(None).cast("double")).otherwise(d)
 
 
-def parse_timestamp(c: Column) -> Column:
+def parse_timestamp(c: Column, cleaned: bool = False) -> Column:
     """UTC timestamp from ISO date-times (optional fraction, +00 / +0000 / Z
-    offsets) or the day-first "04 Feb 2024 08:56" form; anything else is null."""
-    s = clean_text(c)
+    offsets) or the day-first "04 Feb 2024 08:56" form; anything else is null.
+    `cleaned` says the text already went through clean_text."""
+    s = c if cleaned else clean_text(c)
     # "+0000" offsets become "+00:00" and minute-only times get ":00" seconds,
     # the shapes the timestamp cast accepts.
     iso_text = F.regexp_replace(s, r"([+-]\d{2})(\d{2})$", "$1:$2")

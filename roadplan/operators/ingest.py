@@ -42,9 +42,19 @@ def flag_rows(raw: DataFrame) -> DataFrame:
     and a `kept` flag. Raw columns are kept alongside (prefixed `raw.`-free,
     under their original names) for ordering and auditing."""
     raw = conform_event_columns(raw)
-    et = clean_text(F.col("event_type"))
-    pr = clean_text(F.col("priority"))
-    cause = clean_text(F.col("event_cause"))
+    # Clean each text column once; the typed columns below refer to these.
+    texts = ["id", "event_type", "priority", "event_cause", "veh_type", "status",
+             "requires_road_closure", "authenticated", "corridor", "zone", "junction",
+             "police_station", "cargo_material", "address", "start_datetime", "end_datetime",
+             "resolved_datetime", "closed_datetime", "created_date"]
+    raw = raw.select("*", *[clean_text(F.col(c)).alias(f"t_{c}") for c in texts])
+
+    def t(c: str) -> Column:
+        return F.col(f"t_{c}")
+
+    et = t("event_type")
+    pr = t("priority")
+    cause = t("event_cause")
     event_cause = F.when(_in(cause, KNOWN_CAUSES), cause).otherwise(F.lit("others"))
     lat0 = parse_double(F.col("latitude"))
     lon0 = parse_double(F.col("longitude"))
@@ -52,43 +62,44 @@ def flag_rows(raw: DataFrame) -> DataFrame:
     e_lat = parse_double(F.col("endlatitude"))
     e_lon = parse_double(F.col("endlongitude"))
     zero_end = F.coalesce((e_lat == 0) & (e_lon == 0), F.lit(False))
-    veh = clean_text(F.col("veh_type"))
-    status = clean_text(F.col("status"))
+    veh = t("veh_type")
+    status = t("status")
 
     df = raw.select(
         "*",
         # Position at the scan: stable under recomputation, orders identical rows.
         F.monotonically_increasing_id().alias("src_pos"),
         F.col("id").alias("raw_id"),
-        clean_text(F.col("id")).alias("event_id"),
+        t("id").alias("event_id"),
         event_cause.alias("event_cause_c"),
         F.when(_in(et, VALID_EVENT_TYPES), et)
         .when(_in(event_cause, PLANNED_CAUSES), F.lit("planned"))
         .otherwise(F.lit("unplanned")).alias("event_type_c"),
         F.when(_in(pr, VALID_PRIORITIES), pr).otherwise(F.lit("Low")).alias("priority_c"),
         F.when(_in(status, VALID_STATUSES), status).alias("status_c"),
-        F.coalesce(clean_text(F.col("requires_road_closure")) == "TRUE", F.lit(False)).alias("requires_road_closure_c"),
-        F.coalesce(clean_text(F.col("authenticated")) == "yes", F.lit(False)).alias("authenticated_c"),
+        F.coalesce(t("requires_road_closure") == "TRUE", F.lit(False)).alias("requires_road_closure_c"),
+        F.coalesce(t("authenticated") == "yes", F.lit(False)).alias("authenticated_c"),
         F.when(good_coords, lat0).alias("lat"),
         F.when(good_coords, lon0).alias("lon"),
         F.when(~zero_end, e_lat).alias("end_lat"),
         F.when(~zero_end, e_lon).alias("end_lon"),
-        clean_text(F.col("corridor")).alias("corridor_c"),
-        clean_text(F.col("zone")).alias("zone_c"),
-        clean_text(F.col("junction")).alias("junction_c"),
-        clean_text(F.col("police_station")).alias("police_station_c"),
-        clean_text(F.col("cargo_material")).alias("cargo_material_c"),
-        clean_text(F.col("address")).alias("address_c"),
+        t("corridor").alias("corridor_c"),
+        t("zone").alias("zone_c"),
+        t("junction").alias("junction_c"),
+        t("police_station").alias("police_station_c"),
+        t("cargo_material").alias("cargo_material_c"),
+        t("address").alias("address_c"),
         F.when(_in(veh, VEHICLE_TYPES), veh).alias("veh_type_c"),
-        parse_timestamp(F.col("start_datetime")).alias("start_dt"),
-        parse_timestamp(F.col("end_datetime")).alias("end_dt"),
-        parse_timestamp(F.col("resolved_datetime")).alias("resolved_dt"),
-        parse_timestamp(F.col("closed_datetime")).alias("closed_dt"),
-        parse_timestamp(F.col("created_date")).alias("created_dt"),
+        parse_timestamp(t("start_datetime"), cleaned=True).alias("start_dt"),
+        parse_timestamp(t("end_datetime"), cleaned=True).alias("end_dt"),
+        parse_timestamp(t("resolved_datetime"), cleaned=True).alias("resolved_dt"),
+        parse_timestamp(t("closed_datetime"), cleaned=True).alias("closed_dt"),
+        parse_timestamp(t("created_date"), cleaned=True).alias("created_dt"),
         (et.isNotNull() & ~_in(et, VALID_EVENT_TYPES)).alias("bad_event_type"),
         (pr.isNotNull() & ~_in(pr, VALID_PRIORITIES)).alias("bad_priority"),
         (~good_coords).alias("bad_coordinates"),
     )
+    df = df.drop(*[f"t_{c}" for c in texts])
     df = df.withColumn("is_linear", F.col("end_lat").isNotNull() & F.col("end_lon").isNotNull())
     reasons = F.array_sort(F.array_compact(F.array(
         F.when(F.col("bad_event_type"), F.lit("event_type")),

@@ -69,8 +69,9 @@ def with_synthetic_target(df: DataFrame, cfg: PlanConfig = DEFAULT) -> DataFrame
     partitioning or row order."""
     df = df.withColumn("signal", synthetic_signal())
     z = keyed_standard_normal(cfg.seed, F.col("row_key"))
-    y = F.least(F.lit(cfg.synthetic_cap_min),
-                F.greatest(F.lit(0.0), F.col("signal") + cfg.noise_scale * F.col("signal") * z))
+    y = F.when(F.col("signal").isNotNull(), F.least(
+        F.lit(cfg.synthetic_cap_min),
+        F.greatest(F.lit(0.0), F.col("signal") + cfg.noise_scale * F.col("signal") * z)))
     return (
         df.withColumn("y", y)
         .withColumn("observed", F.when(F.col("signal").isNotNull(), F.lit(1)).cast("int"))

@@ -80,3 +80,55 @@ SELECT count(*)::BIGINT AS total_rows,
                WHEN cause_ok IN ('construction','public_event','procession','vip_movement','protest') THEN 'planned'
                ELSE 'unplanned' END) = 'planned')::BIGINT AS planned_rows
 FROM flagged""")
+
+FEATURES = CLEAN + ["incident_features"]
+
+TIME_FEATURES_SQL = with_fragments(FEATURES, """
+SELECT row_key, hour_sin, hour_cos, dow_sin, dow_cos, doy_sin, doy_cos, is_weekend, hour_raw, is_planned,
+       requires_closure, is_high_priority, is_linear_i AS is_linear, authenticated_i AS authenticated, is_corridor
+FROM features""")
+
+EVENT_SPAN_SQL = with_fragments(FEATURES, "SELECT row_key, event_span_km FROM features")
+
+EXPOSURE_SQL = with_fragments(FEATURES, "SELECT row_key, population_exposure FROM signals")
+
+CONCURRENCY_SQL = with_fragments(FEATURES, "SELECT row_key, concurrent_events FROM concurrency")
+
+NEARBY_EVENT_PAIRS_SQL = with_fragments(FEATURES, """
+SELECT earlier_key, later_key, gap_minutes, distance_km FROM nearby_pairs WHERE distance_km <= 3.0""")
+
+FEATURE_FRAME_SQL = with_fragments(FEATURES, """
+SELECT row_key, hour_sin, hour_cos, dow_sin, dow_cos, doy_sin, doy_cos, is_weekend, hour_raw, is_planned,
+       requires_closure, is_high_priority, is_linear_i AS is_linear, authenticated_i AS authenticated,
+       event_cause, corridor, zone, veh_type, event_span_km, is_corridor, concurrent_events
+FROM features""")
+
+SYNTHETIC_SIGNAL_SQL = with_fragments(FEATURES, "SELECT row_key, signal FROM signals")
+
+SYNTHETIC_TARGET_SQL = with_fragments(FEATURES, "SELECT row_key, y, observed FROM targets")
+
+DURATION_TARGET_SQL = with_fragments(FEATURES, """
+SELECT row_key,
+  CASE WHEN dur_m BETWEEN 0 AND 4320 THEN dur_m WHEN dur_m > 4320 THEN 4320.0
+       ELSE greatest((epoch_us(coalesce(created_dt, start_dt)) - ts_us) / 60000000.0, 1.0) END AS y,
+  CASE WHEN dur_m BETWEEN 0 AND 4320 THEN 1 ELSE 0 END AS observed
+FROM targets""")
+
+DURATION_CLASS_COUNTS_SQL = with_fragments(FEATURES, """
+SELECT k.duration_class, count(t.row_key)::BIGINT AS rows
+FROM (VALUES ('observed'), ('over_cap'), ('negative'), ('none')) k(duration_class)
+LEFT JOIN targets t ON k.duration_class = CASE WHEN t.dur_m IS NULL THEN 'none' WHEN t.dur_m < 0 THEN 'negative'
+                                          WHEN t.dur_m > 4320 THEN 'over_cap' ELSE 'observed' END
+GROUP BY k.duration_class""")
+
+DURATION_SUMMARY_SQL = with_fragments(FEATURES, """
+SELECT count(*) FILTER (WHERE dur_m BETWEEN 0 AND 4320) / count(*)::DOUBLE AS observed_share,
+       count(*) FILTER (WHERE dur_m BETWEEN 0 AND 4320)::BIGINT AS observed_rows,
+       quantile_cont(dur_m, 0.5) FILTER (WHERE dur_m BETWEEN 0 AND 4320) AS median_min,
+       quantile_cont(dur_m, 0.9) FILTER (WHERE dur_m BETWEEN 0 AND 4320) AS p90_min
+FROM targets""")
+
+TIME_SPLIT_SQL = with_fragments(FEATURES, """
+SELECT row_key, CASE WHEN ts_us <= cut THEN 'train' ELSE 'replay' END AS split,
+       make_timestamp(floor(cut)::BIGINT) AS cut_ts
+FROM clean_geo, (SELECT quantile_cont(ts_us::DOUBLE, 0.7) AS cut FROM clean_geo)""")
