@@ -16,7 +16,9 @@ def haversine_km(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Colu
     dlat = p2 - p1
     dlon = F.radians(lon2) - F.radians(lon1)
     a = F.pow(F.sin(dlat / 2), 2) + F.cos(p1) * F.cos(p2) * F.pow(F.sin(dlon / 2), 2)
-    a = F.least(F.greatest(a, F.lit(0.0)), F.lit(1.0))
+    # greatest/least skip nulls, so guard explicitly: a missing coordinate
+    # gives a null distance, never 0.
+    a = F.when(a.isNotNull(), F.least(F.greatest(a, F.lit(0.0)), F.lit(1.0)))
     return 2 * EARTH_RADIUS_KM * F.asin(F.sqrt(a))
 
 

@@ -21,13 +21,13 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadplan.config import DEFAULT, PlanConfig
 from roadplan.functions.geo import haversine_km
 from roadplan.operators.proximity import ProximitySpec, _band, _lon_cells, _lon_index
+from roadplan.session import checkpoint_dir, materialise
 
 MAX_SIM = 10.5
 HOUR_STEP_LOSS = 1.5 * (1 - math.exp(-1 / 32))
@@ -61,7 +61,7 @@ def default_levels() -> list[Level]:
     ]
 
 
-def _prepare(df: DataFrame, prefix: str, extra: list[str]) -> DataFrame:
+def _prepare(df: DataFrame, prefix: str, extra: list[str], extras: list[str] | None = None) -> DataFrame:
     """Comparable attributes of an incident; corridor_key makes null corridors
     equal to each other in equi-joins. Queries may carry `cutoff`: candidates
     must also start before it (e.g. the first day of a walk-forward fold)."""
@@ -83,6 +83,7 @@ def _prepare(df: DataFrame, prefix: str, extra: list[str]) -> DataFrame:
         F.col("lat").alias(f"{prefix}lat"),
         F.col("lon").alias(f"{prefix}lon"),
         *[F.col(c).alias(f"{prefix}{c}") for c in extra],
+        *[F.col(c).alias(f"{prefix}x_{c}") for c in (extras or [])],
     )
 
 
@@ -126,8 +127,9 @@ def _top_k_pairs(pairs: DataFrame, k: int) -> DataFrame:
     pairs = pairs.filter(F.col("c_start") < F.col("q_cutoff"))
     pairs = pairs.withColumn("sim", similarity()).withColumn("sim_r", F.round("sim", 9))
     w = Window.partitionBy("q_rk").orderBy(F.col("sim_r").desc(), F.col("c_start").desc(), F.col("c_rk").asc())
-    return pairs.withColumn("pos", F.row_number().over(w)).filter(F.col("pos") <= k) \
-        .select("q_rk", "pos", "c_rk", "c_start", "sim", "sim_r", "c_y")
+    keep = ["q_rk", "q_event_cause", "pos", "c_rk", "c_start", "c_event_cause", "sim", "sim_r"]
+    keep += [c for c in pairs.columns if c.startswith("c_x_")]
+    return pairs.withColumn("pos", F.row_number().over(w)).filter(F.col("pos") <= k).select(*keep)
 
 
 def _level_pairs(q: DataFrame, c: DataFrame, level: Level) -> DataFrame:
@@ -154,23 +156,29 @@ def _final_level_pairs(q: DataFrame, c: DataFrame) -> DataFrame:
 
 
 def search(queries: DataFrame, pool: DataFrame, cfg: PlanConfig = DEFAULT,
-           levels: list[Level] | None = None) -> DataFrame:
-    """Top-k analogs per query: q_rk, pos (1..k), c_rk, c_start, sim, sim_r, c_y.
+           levels: list[Level] | None = None, pool_extras: list[str] | None = None) -> DataFrame:
+    """Top-k analogs per query: q_rk, q_event_cause, pos (1..k), c_rk,
+    c_start, c_event_cause, sim, sim_r and c_x_<name> for each pool extra.
 
     queries: row_key, start_dt, event_cause, requires_road_closure, corridor,
-    lat, lon. pool: the same plus y (the outcome averaged by the summary)."""
+    lat, lon (optionally cutoff). pool: the same plus the extras (y at least,
+    the outcome the summary averages)."""
     k = cfg.analog_k
     levels = levels if levels is not None else default_levels()
-    q = _prepare(queries, "q_", [])
-    c = _prepare(pool, "c_", ["y"])
+    pool_extras = pool_extras or ["y"]
+    checkpoint_dir(queries.sparkSession)
+    # Each level reads the previous level's leftovers; checkpoints keep the
+    # plans (and recomputation after a lost executor) level-sized.
+    q = materialise(_prepare(queries, "q_", []))
+    c = materialise(_prepare(pool, "c_", [], extras=pool_extras))
     found = []
     remaining = q
     for level in levels:
-        top = _top_k_pairs(_level_pairs(remaining, c, level), k).persist(StorageLevel.MEMORY_AND_DISK)
+        top = materialise(_top_k_pairs(_level_pairs(remaining, c, level), k))
         kth = top.groupBy("q_rk").agg(F.count(F.lit(1)).alias("n"), F.min("sim_r").alias("kth"))
         final_keys = kth.filter((F.col("n") >= k) & (F.col("kth") > F.lit(level.bound))).select("q_rk")
         found.append(top.join(final_keys, "q_rk", "left_semi"))
-        remaining = remaining.join(final_keys, "q_rk", "left_anti").persist(StorageLevel.MEMORY_AND_DISK)
+        remaining = materialise(remaining.join(final_keys, "q_rk", "left_anti"))
     last = _final_level_pairs(remaining, c)
     if last is not None:
         found.append(_top_k_pairs(last, k))
@@ -182,19 +190,25 @@ def search(queries: DataFrame, pool: DataFrame, cfg: PlanConfig = DEFAULT,
 
 def summarise(top: DataFrame, queries: DataFrame) -> DataFrame:
     """One row per query: estimate = sum(sim y)/sum(sim), spread = weighted
-    population std, support = analogs kept, analog_ids in rank order."""
+    population std, support = analogs kept, analog_ids in rank order,
+    same_cause = analogs sharing the query's cause. Also keeps the ranked
+    analog items (id, start, cause, sim and the pool extras)."""
+    extras = [c for c in top.columns if c.startswith("c_x_")]
+    item = F.struct("pos", F.col("c_rk").alias("rk"), F.col("c_event_cause").alias("cause"), "sim",
+                    *[F.col(c).alias(c[4:]) for c in extras])
     agg = top.groupBy("q_rk").agg(
-        F.sum(F.col("sim") * F.col("c_y")).alias("swy"),
+        F.sum(F.col("sim") * F.col("c_x_y")).alias("swy"),
         F.sum("sim").alias("sw"),
         F.count(F.lit(1)).cast("int").alias("support"),
-        F.array_sort(F.collect_list(F.struct("pos", "c_rk", "sim", "c_y"))).alias("items"),
+        F.count_if(F.col("c_event_cause") == F.col("q_event_cause")).cast("int").alias("same_cause"),
+        F.array_sort(F.collect_list(item)).alias("analogs"),
     )
     agg = agg.withColumn("estimate", F.col("swy") / F.col("sw"))
     agg = agg.withColumn(
         "spread",
-        F.sqrt(F.aggregate("items", F.lit(0.0),
-                           lambda acc, x: acc + x["sim"] * F.pow(x["c_y"] - F.col("estimate"), 2)) / F.col("sw")))
-    agg = agg.withColumn("analog_ids", F.transform("items", lambda x: x["c_rk"]))
+        F.sqrt(F.aggregate("analogs", F.lit(0.0),
+                           lambda acc, x: acc + x["sim"] * F.pow(x["y"] - F.col("estimate"), 2)) / F.col("sw")))
+    agg = agg.withColumn("analog_ids", F.transform("analogs", lambda x: x["rk"]))
     base = queries.select(F.col("row_key").alias("q_rk"))
     out = base.join(agg, "q_rk", "left")
     return out.select(
@@ -202,9 +216,13 @@ def summarise(top: DataFrame, queries: DataFrame) -> DataFrame:
         F.col("estimate"), F.col("spread"),
         F.coalesce(F.col("support"), F.lit(0)).alias("support"),
         F.coalesce(F.col("analog_ids"), F.array().cast("array<string>")).alias("analog_ids"),
+        F.coalesce(F.col("same_cause"), F.lit(0)).alias("same_cause"),
+        F.col("analogs"),
     )
 
 
-def retrieve_analogs(queries: DataFrame, pool: DataFrame, cfg: PlanConfig = DEFAULT) -> DataFrame:
-    """row_key, estimate, spread, support, analog_ids for every query row."""
-    return summarise(search(queries, pool, cfg), queries)
+def retrieve_analogs(queries: DataFrame, pool: DataFrame, cfg: PlanConfig = DEFAULT,
+                     pool_extras: list[str] | None = None) -> DataFrame:
+    """row_key, estimate, spread, support, analog_ids, same_cause, analogs
+    for every query row."""
+    return summarise(search(queries, pool, cfg, pool_extras=pool_extras), queries)

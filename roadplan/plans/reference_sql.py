@@ -42,8 +42,11 @@ def fragment(name: str) -> str:
     return _expand("\n".join(lines))
 
 
-def with_fragments(names: list[str], select: str) -> str:
+def with_fragments(names: list[str], select: str, **params: str) -> str:
     body = "\n".join(fragment(n) for n in names).rstrip().rstrip(",")
+    for k, v in params.items():
+        body = body.replace("{" + k + "}", v)
+    body = re.sub(r"\{plan_filter\}", "", body)
     return f"WITH\n{body}\n{select}"
 
 
@@ -132,3 +135,62 @@ TIME_SPLIT_SQL = with_fragments(FEATURES, """
 SELECT row_key, CASE WHEN ts_us <= cut THEN 'train' ELSE 'replay' END AS split,
        make_timestamp(floor(cut)::BIGINT) AS cut_ts
 FROM clean_geo, (SELECT quantile_cont(ts_us::DOUBLE, 0.7) AS cut FROM clean_geo)""")
+
+REPLAY = FEATURES + ["replay"]
+
+ANALOGS_SQL = with_fragments(REPLAY, "SELECT row_key, estimate, spread, support, analog_ids FROM analog_sum")
+
+ANALOG_CONFIDENCE_SQL = with_fragments(REPLAY, """
+SELECT row_key, same_cause,
+       CASE WHEN same_cause >= 3 THEN 'strong' WHEN same_cause >= 1 THEN 'mixed' ELSE 'thin' END AS tier
+FROM analog_sum""")
+
+ANALOG_WEIGHT_SQL = with_fragments(REPLAY, "SELECT row_key, w FROM blended")
+
+BLEND_SQL = with_fragments(REPLAY, "SELECT row_key, base, w, predicted FROM scored")
+
+CHOKEPOINT_RANK_SQL = with_fragments(REPLAY, "SELECT slice, row_key, score, rank::INT AS rank FROM plan")
+
+OFFICER_ALLOCATION_SQL = with_fragments(REPLAY, "SELECT slice, row_key, rank::INT AS rank, officers::INT AS officers FROM plan")
+
+DAILY_PLAYBOOK_SQL = with_fragments(REPLAY, """
+SELECT slice, row_key, event_id, event_cause, corridor, requires_road_closure, predicted, population_exposure,
+       score, rank::INT AS rank, officers::INT AS officers, analog_ids, false AS overridden,
+       NULL::INT AS override_officers
+FROM plan""")
+
+PLAYBOOK_TALLY_SQL = with_fragments(REPLAY, """
+SELECT slice, count(*)::BIGINT AS chokepoints, sum(officers)::BIGINT AS officers_used, 12 AS officer_pool,
+       count(*) FILTER (WHERE requires_road_closure)::BIGINT AS closures
+FROM plan GROUP BY slice""")
+
+REPLAY_LOG_SQL = with_fragments(REPLAY, """
+SELECT slice, row_key, event_id, event_cause, event_type, predicted, y AS outcome, observed,
+       population_exposure, score, rank::INT AS rank, officers::INT AS officers
+FROM plan""")
+
+_KPIS = """
+SELECT count(*)::BIGINT AS n_events, count(*) FILTER (WHERE observed = 1)::BIGINT AS n_observed,
+       avg(abs(predicted - y)) FILTER (WHERE observed = 1) AS mae,
+       sqrt(avg(pow(predicted - y, 2)) FILTER (WHERE observed = 1)) AS rmse,
+       sum(y / 60 * population_exposure) FILTER (WHERE observed = 1) AS vehicle_hours,
+       avg(y) FILTER (WHERE observed = 1) AS mean_clearance_min,
+       count(DISTINCT slice)::BIGINT AS playbooks, coalesce(sum(officers), 0)::BIGINT AS officers_total
+FROM plan"""
+
+REPLAY_KPIS_SQL = with_fragments(REPLAY, _KPIS)
+
+_LIFT = """
+SELECT l.mode, coalesce(l.vh, 0.0) AS vehicle_hours, l.clearance_min,
+       100 * (n.vh - coalesce(l.vh, 0.0)) / CASE WHEN coalesce(n.vh, 0) = 0 THEN 1 ELSE n.vh END AS lift_vs_none_pct,
+       100 * (u.vh - s.vh) / CASE WHEN coalesce(u.vh, 0) = 0 THEN 1 ELSE u.vh END AS system_vs_uniform_pct
+FROM lift_modes l, (SELECT coalesce(vh, 0.0) AS vh FROM lift_modes WHERE mode = 'none') n,
+     (SELECT coalesce(vh, 0.0) AS vh FROM lift_modes WHERE mode = 'uniform') u,
+     (SELECT coalesce(vh, 0.0) AS vh FROM lift_modes WHERE mode = 'system') s"""
+
+LIFT_SQL = with_fragments(REPLAY, _LIFT)
+
+LIFT_PLANNED_ONLY_SQL = with_fragments(REPLAY, _LIFT, plan_filter="AND event_type = 'planned'")
+
+LIFT_ALLOCATIONS_SQL = with_fragments(REPLAY, """
+SELECT mode, row_key, slice, officers::INT AS officers, outcome, mitigated FROM mitig""")

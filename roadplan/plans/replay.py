@@ -11,6 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadplan.config import DEFAULT, PlanConfig
+from roadplan.plans.history import clean_incidents, modelling_frame
+from roadplan.session import checkpoint_dir, materialise
 from roadplan.operators.analogs import retrieve_analogs
 from roadplan.operators.planning import (
     allocate, allocation, analog_weight, blended, mitigated, rank_in_slices, top_ranks,
@@ -38,11 +40,12 @@ class Replay:
 
 
 def forecast(queries: DataFrame, pool: DataFrame, cfg: PlanConfig = DEFAULT,
-             base: Column | None = None) -> DataFrame:
+             base: Column | None = None, pool_extras: list[str] | None = None) -> DataFrame:
     """Queries with estimate, spread, support, analog_ids, w, base and the
     blended prediction. The base forecast defaults to the synthetic signal."""
+    extras = list(dict.fromkeys(["y"] + (pool_extras or [])))
     q_cols = QUERY_COLUMNS + (["cutoff"] if "cutoff" in queries.columns else [])
-    an = retrieve_analogs(queries.select(*q_cols), pool.select(*QUERY_COLUMNS, "y"), cfg)
+    an = retrieve_analogs(queries.select(*q_cols), pool.select(*QUERY_COLUMNS, *extras), cfg, pool_extras=extras)
     out = queries.join(an, "row_key")
     out = out.withColumn("base", base if base is not None else F.col("signal"))
     out = out.withColumn("w", analog_weight(cfg))
@@ -175,3 +178,83 @@ def lift(allocs: DataFrame) -> DataFrame:
         (100 * (F.col("vh_none") - F.col("r.vehicle_hours")) / _nonzero(F.col("vh_none"))).alias("lift_vs_none_pct"),
         (100 * (F.col("vh_uniform") - F.col("vh_system")) / _nonzero(F.col("vh_uniform"))).alias("system_vs_uniform_pct"),
     )
+
+
+# ---------------------------------------------------------------- jobs
+
+
+def replay_frame(spark, data_dir: str, cfg: PlanConfig = DEFAULT, target: str = "synthetic") -> DataFrame:
+    """Modelling frame of the incident history, materialised in the
+    checkpoint folder: analogs, plans, KPIs and lift all start from it."""
+    checkpoint_dir(spark)
+    return materialise(modelling_frame(clean_incidents(spark, data_dir), cfg, target))
+
+
+def replay_run(spark, data_dir: str, cfg: PlanConfig = DEFAULT, target: str = "synthetic",
+               planned_only: bool = False) -> Replay:
+    return run_replay(replay_frame(spark, data_dir, cfg, target), cfg, planned_only)
+
+
+def analogs(spark, data_dir: str) -> DataFrame:
+    """Top-5 analogs of each replay incident among earlier training incidents."""
+    return replay_run(spark, data_dir).scored.select("row_key", "estimate", "spread", "support", "analog_ids")
+
+
+def analog_confidence(spark, data_dir: str) -> DataFrame:
+    """strong / mixed / thin by how many analogs share the incident's cause."""
+    sc = replay_run(spark, data_dir).scored
+    return sc.select("row_key", F.col("same_cause").cast("int").alias("same_cause"),
+                     F.when(F.col("same_cause") >= 3, "strong").when(F.col("same_cause") >= 1, "mixed")
+                     .otherwise("thin").alias("tier"))
+
+
+def analog_weight_job(spark, data_dir: str) -> DataFrame:
+    return replay_run(spark, data_dir).scored.select("row_key", "w")
+
+
+def blend(spark, data_dir: str) -> DataFrame:
+    return replay_run(spark, data_dir).scored.select("row_key", "base", "w", "predicted")
+
+
+def chokepoint_rank(spark, data_dir: str) -> DataFrame:
+    return replay_run(spark, data_dir).plan.select("slice", "row_key", "score", F.col("rank").cast("int"))
+
+
+def officer_allocation(spark, data_dir: str) -> DataFrame:
+    return replay_run(spark, data_dir).plan.select("slice", "row_key", F.col("rank").cast("int"), "officers")
+
+
+def daily_playbook_job(spark, data_dir: str) -> DataFrame:
+    return daily_playbook(replay_run(spark, data_dir).plan)
+
+
+def playbook_tally_job(spark, data_dir: str) -> DataFrame:
+    return playbook_tally(replay_run(spark, data_dir).plan)
+
+
+def replay_log_job(spark, data_dir: str) -> DataFrame:
+    return replay_log(replay_run(spark, data_dir).plan)
+
+
+def replay_kpis_job(spark, data_dir: str) -> DataFrame:
+    return replay_kpis(replay_log(replay_run(spark, data_dir).plan))
+
+
+def replay_kpis_duration(spark, data_dir: str) -> DataFrame:
+    """Replay KPIs against the censored clearance duration: same forecasts and
+    plans, outcomes and observed flags from the duration target, analog pool
+    restricted to training incidents with an observed duration."""
+    return replay_kpis(replay_log(replay_run(spark, data_dir, target="duration").plan))
+
+
+def lift_job(spark, data_dir: str) -> DataFrame:
+    return lift(lift_allocations(replay_run(spark, data_dir).plan))
+
+
+def lift_planned_only(spark, data_dir: str) -> DataFrame:
+    return lift(lift_allocations(replay_run(spark, data_dir, planned_only=True).plan))
+
+
+def lift_allocations_job(spark, data_dir: str) -> DataFrame:
+    return lift_allocations(replay_run(spark, data_dir).plan).select(
+        "mode", "row_key", "slice", "officers", "outcome", "mitigated")

@@ -1,7 +1,7 @@
 -- Features of clean incidents: calendar encodings, flags, span, exposure, concurrency (DuckDB).
 clean_geo AS (
   SELECT *, (end_lat IS NOT NULL AND end_lon IS NOT NULL) AS is_linear_b,
-         hour(start_dt) AS h, isodow(start_dt) - 1 AS w, dayofyear(start_dt) AS y_doy,
+         hour(start_dt) AS h, isodow(start_dt) - 1 AS wd, dayofyear(start_dt) AS y_doy,
          epoch_us(start_dt) AS ts_us
   FROM clean_events
 ),
@@ -24,9 +24,9 @@ concurrency AS (
 features AS (
   SELECT g.*,
     sin(2 * pi() * h / 24) AS hour_sin, cos(2 * pi() * h / 24) AS hour_cos,
-    sin(2 * pi() * w / 7) AS dow_sin, cos(2 * pi() * w / 7) AS dow_cos,
+    sin(2 * pi() * wd / 7) AS dow_sin, cos(2 * pi() * wd / 7) AS dow_cos,
     sin(2 * pi() * y_doy / 366) AS doy_sin, cos(2 * pi() * y_doy / 366) AS doy_cos,
-    (w >= 5)::INT AS is_weekend, h::INT AS hour_raw,
+    (wd >= 5)::INT AS is_weekend, h::INT AS hour_raw,
     (event_type = 'planned')::INT AS is_planned,
     requires_road_closure::INT AS requires_closure,
     (priority = 'High')::INT AS is_high_priority,

@@ -59,3 +59,14 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A path for intermediate tables inside the shared checkpoint folder."""
     return os.path.join(checkpoint_dir(spark), name)
+
+
+def materialise(df):
+    """Write `df` to the checkpoint folder and return a frame reading it back,
+    cutting the lineage. The frame is cached while it is written so the plan
+    runs once, not once for the count and again for the write."""
+    checkpoint_dir(df.sparkSession)
+    df = df.persist()
+    out = df.checkpoint(eager=True)
+    df.unpersist()
+    return out

@@ -3,6 +3,7 @@ tables, and a frame comparison that tolerates float rounding."""
 
 from __future__ import annotations
 
+import datetime
 import os
 
 import duckdb
@@ -49,7 +50,12 @@ def _norm(v):
     if v is None or (isinstance(v, float) and np.isnan(v)):
         return "<null>"
     if isinstance(v, (pd.Timestamp,)):
-        return str(v.tz_localize(None) if v.tzinfo else v)
+        v = v.tz_localize(None) if v.tzinfo else v
+        return v.strftime("%Y-%m-%d %H:%M:%S.%f")
+    if isinstance(v, datetime.datetime):
+        return v.strftime("%Y-%m-%d %H:%M:%S.%f")
+    if isinstance(v, datetime.date):
+        return v.strftime("%Y-%m-%d 00:00:00.000000")
     return str(v)
 
 
