@@ -165,10 +165,16 @@ def ingest_events(raw: DataFrame, scope_cols: list[str] | None = None,
     scope_cols: columns that partition the input into independent files
     (row_key numbering restarts in each). carry_cols: extra raw columns to
     keep next to the clean columns (e.g. the upload id)."""
+    raw_columns = list(raw.columns)
+    return finish_ingest(flag_rows(raw), raw_columns, scope_cols, carry_cols)
+
+
+def finish_ingest(flagged: DataFrame, raw_columns: list[str], scope_cols: list[str] | None = None,
+                  carry_cols: list[str] | None = None) -> IngestResult:
+    """Number the kept rows of a flagged frame and derive the three outputs.
+    `flagged` needs a unique, recomputation-stable src_pos column."""
     scope_cols = scope_cols or []
     carry_cols = carry_cols or []
-    raw_columns = list(raw.columns)
-    flagged = flag_rows(raw)
     numbered = _typed(number_kept(flagged, raw_columns, scope_cols))
     clean = numbered.select(*carry_cols, *CLEAN_COLUMNS)
     kept_q = numbered.filter(F.size("reasons") > 0).select(*QUARANTINE_COLUMNS)

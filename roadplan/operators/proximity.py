@@ -73,9 +73,10 @@ def _lon_index(lon: Column, n: Column) -> Column:
     return F.pmod(F.floor((lon + F.lit(180.0)) / (F.lit(360.0) / n)).cast("long"), n)
 
 
-def _data_cells(data: DataFrame, spec: ProximitySpec, scope_cols: list[str]) -> DataFrame:
+def _data_cells(data: DataFrame, spec: ProximitySpec, scope_cols: list[str],
+                carry_cols: list[str] | None = None) -> DataFrame:
     d = data.filter(F.col("lat").isNotNull() & F.col("lon").isNotNull()).select(
-        *scope_cols,
+        *scope_cols, *(carry_cols or []),
         F.col("row_key").alias("d_rk"),
         _epoch_us(F.col("start_dt")).alias("d_ts"),
         F.col("lat").alias("d_lat"), F.col("lon").alias("d_lon"),
@@ -123,19 +124,22 @@ def _pair_join(probes: DataFrame, cells: DataFrame, spec: ProximitySpec, scope_c
 
 
 def neighbour_pairs(queries: DataFrame, data: DataFrame, spec: ProximitySpec = ProximitySpec(),
-                    query_keys: list[str] | None = None, scope_cols: list[str] | None = None) -> DataFrame:
+                    query_keys: list[str] | None = None, scope_cols: list[str] | None = None,
+                    data_cols: list[str] | None = None) -> DataFrame:
     """Every (query, data) pair with the data row earlier in (start_dt,
     row_key) order, at most the window before and within the radius.
 
     Both inputs carry row_key, start_dt, lat, lon (+ scope columns, which must
-    match). Returns query_keys, scope columns, earlier_key, gap_us, distance_km."""
+    match). Returns query_keys, scope columns, data_cols of the data row,
+    earlier_key, gap_us, distance_km."""
     query_keys = query_keys or ["row_key"]
     scope_cols = scope_cols or []
-    cells = _data_cells(data, spec, scope_cols)
+    data_cols = data_cols or []
+    cells = _data_cells(data, spec, scope_cols, data_cols)
     probes = _probes(queries, spec, query_keys, scope_cols)
     pairs = _pair_join(probes, cells, spec, scope_cols)
     return pairs.select(
-        *dict.fromkeys(query_keys + scope_cols),
+        *dict.fromkeys(query_keys + scope_cols), *data_cols,
         F.col("d_rk").alias("earlier_key"),
         (F.col("q_ts") - F.col("d_ts")).alias("gap_us"),
         haversine_km(F.col("q_lat"), F.col("q_lon"), F.col("d_lat"), F.col("d_lon")).alias("distance_km"),

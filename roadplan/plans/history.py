@@ -10,6 +10,7 @@ from roadplan.operators.features import feature_frame
 from roadplan.operators.ingest import IngestResult, ingest_events
 from roadplan.operators.split import split_cut_us, with_split
 from roadplan.operators.targets import with_duration_target, with_synthetic_target
+from roadplan.session import materialise
 from roadplan.sources.tables import read_table
 
 
@@ -18,14 +19,17 @@ def ingest_incidents(spark: SparkSession, data_dir: str) -> IngestResult:
 
 
 def clean_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ingest_incidents(spark, data_dir).clean
+    """The clean incident table, materialised once in the checkpoint folder so
+    that every later stage (quantiles, range joins, analog levels) reads it
+    instead of re-running the ingest."""
+    return materialise(ingest_incidents(spark, data_dir).clean)
 
 
 def modelling_frame(clean: DataFrame, cfg: PlanConfig = DEFAULT, target: str = "synthetic",
                     split: bool = True) -> DataFrame:
     """Clean rows with features, exposure, signal, the chosen target (y,
     observed) and, optionally, the chronological split."""
-    df = with_synthetic_target(feature_frame(clean, cfg=cfg), cfg)
+    df = with_synthetic_target(materialise(feature_frame(clean, cfg=cfg)), cfg)
     if target == "duration":
         df = with_duration_target(df, cfg)
     elif target != "synthetic":
