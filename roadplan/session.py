@@ -62,9 +62,10 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 
 
 def materialise(df):
-    """Write `df` to the checkpoint folder and return a frame reading it back,
-    cutting the lineage. The frame is cached while it is written so the plan
-    runs once, not once for the count and again for the write."""
+    """Checkpoint `df` into the shared checkpoint folder and return the frame
+    reading it: lineage cut, and the result survives the loss of any executor
+    (unlike a cached or locally checkpointed frame). The frame is cached while
+    it is written so the plan runs once."""
     checkpoint_dir(df.sparkSession)
     df = df.persist()
     out = df.checkpoint(eager=True)
