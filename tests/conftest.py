@@ -47,7 +47,7 @@ def _norm(v):
         return "|".join(_norm(x) for x in v)
     if isinstance(v, dict):
         return "{" + ",".join(f"{k}={_norm(x)}" for k, x in sorted(v.items())) + "}"
-    if v is None or (isinstance(v, float) and np.isnan(v)):
+    if v is None or (isinstance(v, float) and np.isnan(v)) or v is pd.NaT:
         return "<null>"
     if isinstance(v, (pd.Timestamp,)):
         v = v.tz_localize(None) if v.tzinfo else v
