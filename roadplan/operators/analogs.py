@@ -181,7 +181,7 @@ def search(queries: DataFrame, pool: DataFrame, cfg: PlanConfig = DEFAULT,
         remaining = materialise(remaining.join(final_keys, "q_rk", "left_anti"))
     last = _final_level_pairs(remaining, c)
     if last is not None:
-        found.append(_top_k_pairs(last, k))
+        found.append(materialise(_top_k_pairs(last, k)))
     out = found[0]
     for f in found[1:]:
         out = out.unionByName(f)

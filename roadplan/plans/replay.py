@@ -6,7 +6,6 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -66,9 +65,9 @@ def run_replay(frame: DataFrame, cfg: PlanConfig = DEFAULT, planned_only: bool =
     """frame: modelling frame with split. Analog pool = observed train rows."""
     queries = frame.filter(F.col("split") == "replay")
     pool = frame.filter((F.col("split") == "train") & (F.col("observed") == 1) & F.col("y").isNotNull())
-    scored = forecast(queries, pool, cfg).persist(StorageLevel.MEMORY_AND_DISK)
+    scored = materialise(forecast(queries, pool, cfg))
     rows = scored.filter(F.col("event_type") == "planned") if planned_only else scored
-    plan = plan_days(rows, cfg).persist(StorageLevel.MEMORY_AND_DISK)
+    plan = materialise(plan_days(rows, cfg))
     return Replay(scored=scored, plan=plan)
 
 
