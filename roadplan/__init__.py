@@ -6,7 +6,7 @@ and replays history to measure how well the plans would have worked.
 
 Sub-packages:
     functions  column expressions (text cleaning, parsing, geometry, hashing)
-    sources    readers for the raw tables and their column contracts
+    sources    readers for the raw tables and their required and optional columns
     operators  DataFrame -> DataFrame building blocks (ingest, features,
                range joins, targets, analog search, ranking, allocation ...)
     plans      composite jobs built from operators (replay, lift,

@@ -1 +1 @@
-"""Readers for the raw tables and their column contracts."""
+"""Readers for the raw tables and their required and optional columns."""

@@ -1,4 +1,4 @@
-"""Column contract of raw event files: required, optional and extra columns.
+"""Column rules of raw event files: required, optional and extra columns.
 
 Only column names are inspected, so the check runs before any row is read.
 """
@@ -49,7 +49,7 @@ SCHEMA_CHECK_SCHEMA = StructType([
 
 
 def schema_check(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFrame:
-    """One row per (table, contract column): required flag, presence, and
+    """One row per (table, known column): required flag, presence, and
     whether the table as a whole carries every required column."""
     rows = []
     for name, df in tables.items():
