@@ -2,23 +2,20 @@
 
 `row_number() OVER (PARTITION BY key ...)` puts every row of a key into one
 task; when one key holds a large share of a table (a hot id, thousands of
-identical re-exported rows) that task becomes the whole job. Here:
+identical re-exported rows) that task becomes the whole job. Here all rows are
+range-partitioned on (key, order, tiebreak), so the sampled boundaries split a
+hot key over many tasks. Each task numbers its slice, and the counts of the
+slices, one small row per partition and key, give where each slice starts.
 
-1. keys occurring once get number 1 without any sort (the usual case);
-2. rows of repeated keys are range-partitioned on (key, order, tiebreak), so a
-   hot key is split across many tasks by the sampled range boundaries;
-3. each task numbers its slice by position, and per-(partition, key) counts
-   (at most one row per partition and key) give the offset of every slice.
-"""
+The numbered slices are written once before they are read again: a second
+evaluation would sample other boundaries, and slices and counts would differ."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Repeated keys at or below this count are joined by broadcast; above it the
-# joins shuffle on the key instead.
-BROADCAST_MAX_KEYS = 2_000_000
+from roadplan.session import materialise
 
 
 def _order(c) -> Column:
@@ -26,45 +23,31 @@ def _order(c) -> Column:
 
 
 def number_within_groups(df: DataFrame, group_cols: list[str], order_cols: list,
-                         tie_col: str, out_col: str = "seq",
-                         broadcast_max_keys: int = BROADCAST_MAX_KEYS) -> DataFrame:
+                         tie_col: str, out_col: str = "seq") -> DataFrame:
     """Add `out_col` = 1..n within each group of `group_cols`, following
     `order_cols` (names sort ascending with nulls last, or Column sort orders).
+    Rows with a null key form a group of their own.
 
     `tie_col` must be unique per row and stable under recomputation (e.g. a
     position taken right at the file scan); it only orders rows that are equal
     in every order column, which are interchangeable, and lets the range
     partitioner split even a group of identical rows across tasks."""
-    dup_keys = df.groupBy(*group_cols).count().filter(F.col("count") > 1).select(*group_cols)
-    n_dup = dup_keys.count()
-    if n_dup == 0:
-        return df.withColumn(out_col, F.lit(1))
-    small = n_dup <= broadcast_max_keys
-    keys = F.broadcast(dup_keys) if small else dup_keys
-    single = df.join(keys, group_cols, "left_anti").withColumn(out_col, F.lit(1))
-    multi = df.join(keys, group_cols, "left_semi")
-    numbered = _number_by_ranges(multi, group_cols, order_cols, tie_col, out_col, small)
-    return single.unionByName(numbered)
-
-
-def _number_by_ranges(df: DataFrame, group_cols: list[str], order_cols: list,
-                      tie_col: str, out_col: str, small: bool) -> DataFrame:
-    spark = df.sparkSession
-    n_parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    sort_key = [F.col(c).asc() for c in group_cols] + [_order(c) for c in order_cols] + [F.col(tie_col).asc()]
-    ranged = (
-        df.repartitionByRange(n_parts, *sort_key)
-        .sortWithinPartitions(*sort_key)
-        .withColumn("__pid", F.spark_partition_id())
-        .withColumn("__pos", F.monotonically_increasing_id())
-    )
-    slices = ranged.groupBy("__pid", *group_cols).agg(
-        F.min("__pos").alias("__first"), F.count(F.lit(1)).alias("__cnt"))
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    keys = [F.col(c).asc() for c in group_cols] + [_order(c) for c in order_cols] + [F.col(tie_col).asc()]
+    ranged = materialise(
+        df.repartitionByRange(parts, *keys).sortWithinPartitions(*keys)
+        .withColumns({"__pid": F.spark_partition_id(), "__pos": F.monotonically_increasing_id()}))
     before = Window.partitionBy(*group_cols).orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)
-    slices = slices.withColumn("__offset", F.coalesce(F.sum("__cnt").over(before), F.lit(0)))
-    slices = slices.select("__pid", *group_cols, "__first", "__offset")
-    joined = ranged.join(F.broadcast(slices) if small else slices, ["__pid", *group_cols])
+    slices = (
+        ranged.groupBy("__pid", *group_cols).agg(F.min("__pos").alias("__first"), F.count(F.lit(1)).alias("__count"))
+        .withColumn("__start", F.coalesce(F.sum("__count").over(before), F.lit(0)) - F.col("__first") + 1)
+        .select(F.col("__pid").alias("__slice"), *[F.col(c).alias(f"__key_{c}") for c in group_cols], "__start")
+    )
+    same = F.col("__pid") == F.col("__slice")
+    for c in group_cols:
+        same &= F.col(c).eqNullSafe(F.col(f"__key_{c}"))
     return (
-        joined.withColumn(out_col, (F.col("__offset") + F.col("__pos") - F.col("__first") + 1).cast("int"))
-        .drop("__pid", "__pos", "__first", "__offset")
+        ranged.join(slices, same)
+        .withColumn(out_col, (F.col("__start") + F.col("__pos")).cast("int"))
+        .drop("__pid", "__pos", "__slice", "__start", *[f"__key_{c}" for c in group_cols])
     )

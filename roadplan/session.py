@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import os
+import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job needs: all calendar logic is UTC, adaptive execution
 # coalesces small shuffles and splits skewed join partitions at run time.
@@ -13,6 +15,7 @@ REQUIRED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
@@ -39,21 +42,21 @@ def ensure_utc(spark: SparkSession) -> None:
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """Shared folder for checkpoints and job outputs.
-
-    Uses the cluster's `spark.checkpoint.dir`. Only when it is unset (local
-    runs, tests) a fresh folder under the system temp dir is created and set.
-    """
-    d = spark.conf.get("spark.checkpoint.dir", None)
-    if not d:
-        d = spark.sparkContext.getCheckpointDir()
-    if not d:
-        import tempfile
-
-        d = tempfile.mkdtemp(prefix="roadplan-ckpt-")
-        spark.conf.set("spark.checkpoint.dir", d)
-    spark.sparkContext.setCheckpointDir(d)
-    return d
+    """Shared folder for checkpoints and job outputs: the cluster's
+    `spark.checkpoint.dir`, else the context's checkpoint folder.
+
+    Only a local session may go without: it gets a new temporary folder. On a
+    cluster such a folder would exist on one machine alone, so that is an error."""
+    context = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not folder:
+        if not context.master.startswith("local") or context.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="roadplan-"))
+        folder = context.getCheckpointDir()
+    elif not context.getCheckpointDir():
+        context.setCheckpointDir(folder)
+    return folder
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
@@ -61,13 +64,17 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return os.path.join(checkpoint_dir(spark), name)
 
 
-def materialise(df):
-    """Checkpoint `df` into the shared checkpoint folder and return the frame
-    reading it: lineage cut, and the result survives the loss of any executor
-    (unlike a cached or locally checkpointed frame). The frame is cached while
-    it is written so the plan runs once."""
+def materialise(df: DataFrame) -> DataFrame:
+    """Computes `df` once into the shared checkpoint folder and returns the frame
+    that reads it: later uses see the same rows in the same partitions, also after
+    the loss of an executor. Spark deletes the files with the frame when
+    `spark.cleaner.referenceTracking.cleanCheckpoints` is on."""
     checkpoint_dir(df.sparkSession)
-    df = df.persist()
-    out = df.checkpoint(eager=True)
-    df.unpersist()
-    return out
+    return df.checkpoint()
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """As `materialise`, in compressed parquet: for frames that carry whole texts."""
+    path = scratch_path(df.sparkSession, f"{name}-{uuid.uuid4().hex}")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
