@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from roadplan.llm.joins import join_narrow
 from roadplan.operators.numbering import number_within_groups
 from roadplan.session import materialise
 
@@ -54,10 +55,8 @@ def hash_thresholds(sizes: DataFrame, budgets: DataFrame) -> DataFrame:
     open_buckets = budgets.select("source", F.col("budget").cast("double").alias("left"), F.lit(0).cast("long").alias("threshold"))
     for done in range(0, HASH_BITS, LEVEL_BITS):
         rest = HASH_BITS - done - LEVEL_BITS
-        inside = sizes.join(
-            open_buckets.withColumnRenamed("source", "__source"),
-            F.col("source").eqNullSafe(F.col("__source"))
-            & (F.shiftright("hash", rest + LEVEL_BITS) == F.shiftright("threshold", rest + LEVEL_BITS)))
+        inside = join_narrow(sizes, open_buckets, ["source"], F.col("hash")).filter(
+            F.shiftright("hash", rest + LEVEL_BITS) == F.shiftright("threshold", rest + LEVEL_BITS))
         buckets = inside.groupBy("source", F.shiftright("hash", rest).alias("bucket")).agg(
             F.sum("size").alias("size"), F.first("left").alias("left"))
         upto = Window.partitionBy("source").orderBy("bucket").rowsBetween(Window.unboundedPreceding, 0)
@@ -90,12 +89,13 @@ def with_mix(docs: DataFrame, size: Column, weights: list[int], share: float, mo
     whole = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
     plan = targets.withColumn("whole", F.least(whole, F.lit(most)).cast("int"))
     cuts = hash_thresholds(sizes, plan.select("source", (F.col("target") - F.col("whole") * F.col("source_size")).alias("budget")))
-    plan = plan.join(cuts.withColumnRenamed("source", "__cut"), F.col("source").eqNullSafe(F.col("__cut")), "left")
-    plan = plan.select(F.col("source").alias("__source"), "source_size", "target", "whole", "threshold")
-    mixed = docs.drop("source_size", "target", "times").withColumns({"size": size.cast("long"), "__hash": hashed})
-    extra = (F.col("__hash") < F.col("threshold")) & (F.col("whole") < most)
+    plan = materialise(plan.join(cuts.withColumnRenamed("source", "__cut"), F.col("source").eqNullSafe(F.col("__cut")), "left").select(
+        F.col("source").alias("__source"), "source_size", "target", F.col("whole").alias("__whole"), F.col("threshold").alias("__threshold")))
+    mixed = docs.drop("source_size", "target", "times").withColumns(
+        {"size": size.cast("long"), "__hash": hashed, "__source": F.col(source)})
+    extra = (F.col("__hash") < F.col("__threshold")) & (F.col("__whole") < most)
     return (
-        mixed.join(plan, F.col(source).eqNullSafe(F.col("__source")))
-        .withColumn("times", F.col("whole") + F.when(extra, 1).otherwise(0))
-        .drop("__source", "__hash", "whole", "threshold")
+        join_narrow(mixed, plan, ["__source"], F.col("__hash"))
+        .withColumn("times", F.col("__whole") + F.when(extra, 1).otherwise(0))
+        .drop("__source", "__hash", "__whole", "__threshold")
     )

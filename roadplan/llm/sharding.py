@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
+from roadplan.llm.joins import join_narrow
 from roadplan.session import stored
 
 
@@ -70,6 +71,6 @@ def with_shards(docs: DataFrame, shards: int, key: str = "doc_id") -> DataFrame:
         .select("shard", "__task", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("__offset"))
     )
     return (
-        numbered.join(offsets, ["shard", "__task"])
+        join_narrow(numbered, offsets, ["shard", "__task"], F.col("__nth"))
         .select(*placed.columns, (F.col("__offset") + F.col("__nth")).alias("slot"))
     )

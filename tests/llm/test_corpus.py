@@ -11,7 +11,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from roadplan.llm import jobs, mixing, sharding, simhash, urls
+from roadplan.llm import jobs, joins, mixing, sharding, simhash, urls
 
 
 def verdict(url: str | None, rules: list[tuple[str, str, str]]) -> tuple:
@@ -88,6 +88,15 @@ def test_mix_of_odd_rows(spark, odd_documents):
         assert mixed.count() == docs.count() and mixed.filter("times is null or times > 2").count() == 0
 
 
+def test_many_sources_are_joined_alike(spark, odd_documents, monkeypatch):
+    def times():
+        return sorted(map(str, mixing.with_mix(odd_documents, jobs.word_count(), [5, 2, 1], 1.5, 2).select("doc_id", "times").collect()))
+
+    few = times()
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", 0)
+    assert times() == few
+
+
 def jump(key: int, shards: int) -> int:
     at, ahead = -1, 0
     while ahead < shards:
