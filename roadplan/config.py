@@ -93,7 +93,7 @@ class PlanConfig:
     # boosted trees
     gbt_rounds: int = 300
     gbt_step: float = 0.05
-    gbt_max_depth: int = 5
+    gbt_max_depth: int = 4  # 16 leaves; one level more could exceed 31
     gbt_min_rows_per_leaf: int = 30
     gbt_subsample: float = 0.8
     gbt_feature_fraction: float = 0.8

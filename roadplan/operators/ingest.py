@@ -124,13 +124,16 @@ def _typed(df: DataFrame) -> DataFrame:
     return out
 
 
-def number_kept(flagged: DataFrame, raw_columns: list[str], scope_cols: list[str] | None = None) -> DataFrame:
+def number_kept(flagged: DataFrame, raw_columns: list[str], scope_cols: list[str] | None = None,
+                carry_cols: list[str] | None = None) -> DataFrame:
     """Kept rows with row_key = event_id:n, n counting rows of the same id
     (within the scope, e.g. one uploaded file) from 1 in order of raw values."""
     scope_cols = scope_cols or []
     kept = flagged.filter("kept")
+    # Long raw texts (routes, descriptions) end here unless the caller wants them.
+    only_ordering = tuple(c for c in raw_columns if c not in {*scope_cols, *(carry_cols or [])})
     numbered = number_within_groups(kept, scope_cols + ["event_id"], list(raw_columns),
-                                    tie_col="src_pos", out_col="id_seq")
+                                    tie_col="src_pos", out_col="id_seq", drop=only_ordering)
     return numbered.withColumn("row_key", F.concat_ws(":", "event_id", F.col("id_seq").cast("string")))
 
 
@@ -175,7 +178,7 @@ def finish_ingest(flagged: DataFrame, raw_columns: list[str], scope_cols: list[s
     `flagged` needs a unique, recomputation-stable src_pos column."""
     scope_cols = scope_cols or []
     carry_cols = carry_cols or []
-    numbered = _typed(number_kept(flagged, raw_columns, scope_cols))
+    numbered = _typed(number_kept(flagged, raw_columns, scope_cols, carry_cols))
     clean = numbered.select(*carry_cols, *CLEAN_COLUMNS)
     kept_q = numbered.filter(F.size("reasons") > 0).select(*QUARANTINE_COLUMNS)
     dropped_q = flagged.filter(~F.col("kept")).select(

@@ -23,7 +23,7 @@ def _order(c) -> Column:
 
 
 def number_within_groups(df: DataFrame, group_cols: list[str], order_cols: list,
-                         tie_col: str, out_col: str = "seq") -> DataFrame:
+                         tie_col: str, out_col: str = "seq", drop: tuple[str, ...] = ()) -> DataFrame:
     """Add `out_col` = 1..n within each group of `group_cols`, following
     `order_cols` (names sort ascending with nulls last, or Column sort orders).
     Rows with a null key form a group of their own.
@@ -31,12 +31,13 @@ def number_within_groups(df: DataFrame, group_cols: list[str], order_cols: list,
     `tie_col` must be unique per row and stable under recomputation (e.g. a
     position taken right at the file scan); it only orders rows that are equal
     in every order column, which are interchangeable, and lets the range
-    partitioner split even a group of identical rows across tasks."""
+    partitioner split even a group of identical rows across tasks. Columns in `drop`
+    only serve the order and are not in the result."""
     parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     keys = [F.col(c).asc() for c in group_cols] + [_order(c) for c in order_cols] + [F.col(tie_col).asc()]
     ranged = materialise(
         df.repartitionByRange(parts, *keys).sortWithinPartitions(*keys)
-        .withColumns({"__pid": F.spark_partition_id(), "__pos": F.monotonically_increasing_id()}))
+        .withColumns({"__pid": F.spark_partition_id(), "__pos": F.monotonically_increasing_id()}).drop(*drop))
     before = Window.partitionBy(*group_cols).orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)
     slices = (
         ranged.groupBy("__pid", *group_cols).agg(F.min("__pos").alias("__first"), F.count(F.lit(1)).alias("__count"))

@@ -5,14 +5,14 @@ Functions taking (spark, data_dir) read `incident_log` from data_dir."""
 
 from __future__ import annotations
 
-import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadplan.config import DEFAULT, PlanConfig
 from roadplan.operators import features as feat
-from roadplan.operators.ingest import CLEAN_COLUMNS, IngestResult
+from roadplan.operators.ingest import CLEAN_COLUMNS, IngestResult, flag_rows, report_counters
 from roadplan.operators.proximity import ProximitySpec, neighbour_pairs
 from roadplan.operators.quantiles import approx_quantiles, exact_quantiles
 from roadplan.operators.split import approx_split, split_cut_us, with_split
@@ -39,7 +39,7 @@ def quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-row counters of an ingest run."""
-    return ingest_incidents(spark, data_dir).report
+    return report_counters(flag_rows(read_table(spark, data_dir, "incident_log")))
 
 
 def write_ingest(result: IngestResult, out_dir: str) -> dict[str, str]:
@@ -56,7 +56,8 @@ def write_ingest(result: IngestResult, out_dir: str) -> dict[str, str]:
 def ingest_events(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Full ingest run: check columns, clean, write clean rows, quarantine and
     report; returns the written clean table."""
-    out_dir = out_dir or scratch_path(spark, "ingest")
+    # A folder of its own for every run: earlier results stay readable.
+    out_dir = out_dir or scratch_path(spark, f"ingest-{uuid.uuid4().hex}")
     result = ingest_incidents(spark, data_dir)
     paths = write_ingest(result, out_dir)
     return spark.read.parquet(paths["clean_events"]).select(*CLEAN_COLUMNS)
@@ -164,27 +165,9 @@ def time_split_approx(spark: SparkSession, data_dir: str, cfg: PlanConfig = DEFA
 # ---------------------------------------------------------------- fingerprint
 
 
-def fingerprint_of(ids: DataFrame) -> tuple[int, str]:
-    """SHA-256 (first 16 hex) of "n|id1,id2,..." with ids sorted by code point.
-
-    The digest is inherently sequential, so ids are range-sorted on the
-    cluster and streamed partition by partition into one running hash; memory
-    stays bounded by one partition."""
-    sorted_ids = ids.select(F.col("event_id").cast("binary").alias("b")).orderBy("b")
-    n = sorted_ids.count()
-    h = hashlib.sha256(f"{n}|".encode())
-    first = True
-    for row in sorted_ids.toLocalIterator(prefetchPartitions=True):
-        if not first:
-            h.update(b",")
-        h.update(bytes(row["b"]))
-        first = False
-    return n, h.hexdigest()[:16]
-
-
-def history_fingerprint(spark: SparkSession, data_dir: str) -> DataFrame:
-    n, fp = fingerprint_of(clean_incidents(spark, data_dir))
-    return spark.createDataFrame([(n, fp)], "rows bigint, fingerprint string")
+def history_digest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows and fingerprint of the training history; row order does not matter."""
+    return scalable_fingerprint(ingest_incidents(spark, data_dir).clean)
 
 
 def scalable_fingerprint(ids: DataFrame) -> DataFrame:

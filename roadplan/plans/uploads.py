@@ -96,13 +96,13 @@ def plan_uploads(history_frame: DataFrame, uploads: DataFrame, cfg: PlanConfig =
         .select(*QUERY_COLUMNS, "y", "event_id", "address")
     top = search(q, pool, cfg, pool_extras=["y", "event_id", "address"])
     # Outcomes of analogs whose features the upload changed.
-    top = top.withColumn("upload_id", F.split("q_rk", "#").getItem(0).cast("long"))
+    top = top.withColumn("upload_id", F.split("q_rk", "#", 2).getItem(0).cast("long"))
     changed = hist_changed.select("upload_id", F.col("row_key").alias("c_rk"), F.col("y").alias("y_changed"))
     top = top.join(changed, ["upload_id", "c_rk"], "left") \
         .withColumn("c_x_y", F.coalesce("y_changed", "c_x_y")).drop("y_changed", "upload_id")
     an = summarise(top, q)
-    an = an.withColumn("upload_id", F.split("row_key", "#").getItem(0).cast("long")) \
-           .withColumn("row_key", F.substring_index("row_key", "#", -1))
+    parts = F.split("row_key", "#", 2)  # the key itself may hold a `#`
+    an = an.withColumns({"upload_id": parts.getItem(0).cast("long"), "row_key": parts.getItem(1)})
     scored = queries.join(an, ["upload_id", "row_key"])
     if base is None:
         scored = scored.withColumn("base", F.col("signal"))

@@ -86,3 +86,15 @@ def test_latest_override_wins(spark):
     ], "override_id long, event_id string, officers int, reason string, overridden_at timestamp, operator string")
     got = {r["event_id"]: (r["override_officers"], r["override_reason"]) for r in uploads.latest_overrides(ov).collect()}
     assert got == {"E1": (5, "b")}
+
+
+def test_page_report_counts_every_page_once(spark):
+    """Pages made up for the test."""
+    from roadplan.sources.feeds import flatten_pages, page_report
+
+    pages = spark.createDataFrame([
+        (1, "x", 200, '{"results": [{"title": "a"}, {"title": "b"}]}'), (2, "x", 204, '{"count": 0}'), (3, "x", 206, '{"results": [{"ti'),
+        (4, "x", 429, '{"results": [{"title": "a"}]}'), (5, "x", 503, None), (6, "x", None, "{}"), (7, "x", 200, None)],
+        "page_id int, city string, http_status int, body string")
+    assert tuple(page_report(pages).first()) == (7, 2, 1, 2, 2, flatten_pages(pages).count())
+    assert tuple(page_report(pages.limit(0)).first()) == (0,) * 6

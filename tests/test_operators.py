@@ -11,6 +11,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from roadplan.functions.text import parse_double, parse_timestamp
 from roadplan.operators.analogs import retrieve_analogs
 from roadplan.operators.numbering import number_within_groups
 from roadplan.operators.planning import allocation
@@ -133,6 +134,31 @@ def test_numbering_hot_key(spark):
         assert [v for _, v in items] == sorted(v for _, v in items)
 
 
+def test_numbering_of_many_rows(spark):
+    """A hot key, a null key and 40 others; extra columns pass through."""
+    n = 200_000
+    rows = spark.range(n).select(
+        F.when(F.col("id") % 3 == 0, "hot").when(F.col("id") % 41 > 0, F.concat(F.lit("k"), F.col("id") % 41)).alias("k"),
+        F.rand(3).alias("v"), F.lit("kept").alias("extra"), F.col("id").alias("pos"))
+    got = number_within_groups(rows, ["k"], [F.col("v").desc()], "pos", "n")
+    assert got.count() == n and got.select("k", "n").distinct().count() == n
+    spans = got.groupBy("k").agg(F.min("n").alias("first"), (F.max("n") - F.count("n")).alias("missing")).collect()
+    assert {(r["first"], r["missing"]) for r in spans} == {(1, 0)}
+
+
+@pytest.mark.parametrize("text, number", [
+    ("12.5", 12.5), (" -.5e1\u00a0", -5.0), ("12.5d", None), ("1f", None), ("Infinity", None), ("1e999", None), ("NaN", None), ("", None)])
+def test_numbers_need_a_number_shape(spark, text, number):
+    assert spark.createDataFrame([(text,)], "t string").select(parse_double(F.col("t"))).first()[0] == number
+
+
+@pytest.mark.parametrize("text, hour", [
+    ("2024-02-04 08:56:38+00", 8), ("2024-02-04T08:56:38.123456Z", 8), ("2024-02-04 08:56+0000", 8), ("04 Feb 2024 08:56", 8),
+    ("2024-02-04 08:56:38+05:30", None), ("2024-02-04 08:56:38 PST", None), ("2024-02-04 08:56:38+0530", None), ("2024-02-04 x", None)])
+def test_timestamps_need_a_known_shape(spark, text, hour):
+    assert spark.createDataFrame([(text,)], "t string").select(F.hour(parse_timestamp(F.col("t")))).first()[0] == hour
+
+
 def brute_analogs(queries, pool, k=5):
     res = {}
     for q in queries:
