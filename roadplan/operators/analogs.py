@@ -7,19 +7,20 @@ d the great-circle km between the start points (term 0 when either lacks
 coordinates), e the circular UTC hour difference. Maximum 10.5. Ties are
 ordered by similarity rounded to 9 decimals (desc), start (desc), row_key.
 
-Exact top-k without comparing every pair: candidates are searched in blocks
-that grow level by level (same categories and hour nearby, then same
-categories nearby, then same cause in a wider area, then the whole cause, then
-everything). A level also yields a bound on the similarity of anything outside
-its block; a query whose k-th best similarity is strictly above that bound is
-final and leaves the search, so later, wider levels only see the few queries
-that still need them.
+Exact top-k without comparing every pair: the search asks for all candidates
+above a similarity threshold, and lowers it round by round. A candidate above the
+threshold may differ from the query in a few categories only, and the rest of
+its loss bounds how far away it lies; so each allowed set of differing
+categories is an equi-join on the others and on a distance grid. A query with k
+candidates above the threshold is final. The more incidents there are, the closer
+the best ones lie and the earlier a query leaves the search.
 """
 
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
+from functools import reduce
+from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -30,35 +31,23 @@ from roadplan.operators.proximity import ProximitySpec, _band, _lon_cells, _lon_
 from roadplan.session import checkpoint_dir, materialise
 
 MAX_SIM = 10.5
-HOUR_STEP_LOSS = 1.5 * (1 - math.exp(-1 / 32))
+LOCATION = 2.5  # lost by a candidate far away or without coordinates
+CATEGORIES = {"event_cause": 3.0, "closure": 1.0, "corridor_key": 1.5, "dow": 1.0}  # lost where they differ
+THRESHOLDS = (9.5, 8.2, 7.0, 5.0, 3.5)
 
 ANALOG_COLUMNS = ["row_key", "estimate", "spread", "support", "analog_ids"]
 
-# Remaining queries at or below this count are broadcast for the final,
-# unblocked level; above it the level falls back to a shuffled product.
-FINAL_LEVEL_BROADCAST_MAX = 50_000
 
-
-def _loc_loss(km: float) -> float:
-    return 2.5 * (1 - math.exp(-km * km / 8))
-
-
-@dataclass(frozen=True)
-class Level:
-    keys: tuple[str, ...]          # attributes that must be equal (null-safe)
-    cell_km: float | None          # candidates within this distance (grid), or anywhere
-    bound: float                   # best similarity of any candidate outside the block
-
-
-def default_levels() -> list[Level]:
-    fine, wide = 0.5, 3.0
-    return [
-        Level(("event_cause", "closure", "corridor_key", "dow", "hour"), fine,
-              MAX_SIM - min(HOUR_STEP_LOSS, _loc_loss(fine))),
-        Level(("event_cause", "closure", "corridor_key", "dow"), fine, MAX_SIM - _loc_loss(fine)),
-        Level(("event_cause",), wide, max(MAX_SIM - 3, MAX_SIM - _loc_loss(wide))),
-        Level(("event_cause",), None, MAX_SIM - 3),
-    ]
+def differing_categories(threshold: float) -> list[tuple[tuple[str, ...], float | None]]:
+    """Sets of categories in which a candidate above `threshold` may differ from the
+    query, each with the greatest distance in km (None: anywhere)."""
+    out = []
+    for n in range(len(CATEGORIES) + 1):
+        for differing in combinations(CATEGORIES, n):
+            left = MAX_SIM - threshold - sum(CATEGORIES[c] for c in differing)
+            if left > 0:
+                out.append((differing, None if left >= LOCATION else math.sqrt(-8 * math.log(1 - left / LOCATION))))
+    return out
 
 
 def _prepare(df: DataFrame, prefix: str, extra: list[str], extras: list[str] | None = None) -> DataFrame:
@@ -132,31 +121,39 @@ def _top_k_pairs(pairs: DataFrame, k: int) -> DataFrame:
     return pairs.withColumn("pos", F.row_number().over(w)).filter(F.col("pos") <= k).select(*keep)
 
 
-def _level_pairs(q: DataFrame, c: DataFrame, level: Level) -> DataFrame:
-    keys = list(level.keys)
-    q_keys = [F.col(f"q_{x}").alias(x) for x in keys]
-    c_keys = [F.col(f"c_{x}").alias(x) for x in keys]
-    qk = q.select("*", *q_keys)
-    ck = c.select("*", *c_keys)
-    if level.cell_km is not None:
-        spec = ProximitySpec(radius_km=level.cell_km, cells_per_radius=1)
-        qk = _grid(qk, "q_", spec, probe=True)
-        ck = _grid(ck, "c_", spec, probe=False)
-        keys = keys + ["band", "lon_idx"]
-    return qk.join(ck, keys).drop(*keys)
+def _keyed(df: DataFrame, prefix: str, threshold: float) -> DataFrame:
+    """`df` once for each set of differing categories, with the values it must share
+    with its partners: the other categories and a grid cell."""
+    parts = []
+    for n, (differing, km) in enumerate(differing_categories(threshold)):
+        same = [F.col(prefix + c).cast("string") for c in CATEGORIES if c not in differing]
+        part = df.withColumns({"differing": F.lit(n), "same": F.array(*same).cast("array<string>")})
+        if km is None:
+            part = part.withColumns({"band": F.lit(0).cast("long"), "lon_idx": F.lit(0).cast("long")})
+        else:
+            part = _grid(part, prefix, ProximitySpec(radius_km=km), probe=prefix == "q_").withColumns(
+                {"band": F.col("band").cast("long"), "lon_idx": F.col("lon_idx").cast("long")})
+        parts.append(part)
+    return reduce(DataFrame.unionByName, parts)
+
 
+def _pairs_above(q: DataFrame, c: DataFrame, threshold: float) -> DataFrame:
+    """Every query with every candidate above `threshold`, once, and some below."""
+    keys = ["differing", "same", "band", "lon_idx"]
+    pairs = _keyed(q, "q_", threshold).join(_keyed(c, "c_", threshold), keys)
+    differ = F.filter(F.array(*[F.when(~_same(c), F.lit(c)) for c in CATEGORIES]), lambda x: x.isNotNull())
+    sets = F.array(*[F.array(*map(F.lit, d)).cast("array<string>") for d, _ in differing_categories(threshold)])
+    return pairs.filter(differ == F.get(sets, F.col("differing"))).drop(*keys)
 
-def _final_level_pairs(q: DataFrame, c: DataFrame) -> DataFrame:
-    n = q.count()
-    if n == 0:
-        return None
-    if n <= FINAL_LEVEL_BROADCAST_MAX:
-        return c.join(F.broadcast(q), F.col("c_start") < F.col("q_cutoff"))
-    return q.crossJoin(c)
+
+def _pairs_by_hour(q: DataFrame, c: DataFrame) -> DataFrame:
+    """Every query with every candidate, joined hour by hour."""
+    hours = F.explode(F.sequence(F.lit(0), F.lit(23)))
+    return q.withColumn("hour", hours).join(c.withColumn("hour", F.col("c_hour")), "hour").drop("hour")
 
 
 def search(queries: DataFrame, pool: DataFrame, cfg: PlanConfig = DEFAULT,
-           levels: list[Level] | None = None, pool_extras: list[str] | None = None) -> DataFrame:
+           thresholds: tuple[float, ...] = THRESHOLDS, pool_extras: list[str] | None = None) -> DataFrame:
     """Top-k analogs per query: q_rk, q_event_cause, pos (1..k), c_rk,
     c_start, c_event_cause, sim, sim_r and c_x_<name> for each pool extra.
 
@@ -164,24 +161,26 @@ def search(queries: DataFrame, pool: DataFrame, cfg: PlanConfig = DEFAULT,
     lat, lon (optionally cutoff). pool: the same plus the extras (y at least,
     the outcome the summary averages)."""
     k = cfg.analog_k
-    levels = levels if levels is not None else default_levels()
     pool_extras = pool_extras or ["y"]
     checkpoint_dir(queries.sparkSession)
-    # Each level reads the previous level's leftovers; checkpoints keep the
-    # plans (and recomputation after a lost executor) level-sized.
-    q = materialise(_prepare(queries, "q_", []))
+    # Each round reads the queries that the one before left open; checkpoints keep
+    # the plans (and recomputation after a lost executor) round-sized.
+    remaining = materialise(_prepare(queries, "q_", []))
     c = materialise(_prepare(pool, "c_", [], extras=pool_extras))
     found = []
-    remaining = q
-    for level in levels:
-        top = materialise(_top_k_pairs(_level_pairs(remaining, c, level), k))
-        kth = top.groupBy("q_rk").agg(F.count(F.lit(1)).alias("n"), F.min("sim_r").alias("kth"))
-        final_keys = kth.filter((F.col("n") >= k) & (F.col("kth") > F.lit(level.bound))).select("q_rk")
-        found.append(top.join(final_keys, "q_rk", "left_semi"))
-        remaining = materialise(remaining.join(final_keys, "q_rk", "left_anti"))
-    last = _final_level_pairs(remaining, c)
-    if last is not None:
-        found.append(materialise(_top_k_pairs(last, k)))
+    for threshold in thresholds:
+        top = materialise(_top_k_pairs(_pairs_above(remaining, c, threshold), k))
+        # Similarities are rounded to 9 decimals: stay clear of the threshold.
+        final = top.groupBy("q_rk").agg(F.count(F.lit(1)).alias("n"), F.min("sim_r").alias("kth")).filter(
+            (F.col("n") >= k) & (F.col("kth") > threshold + 1e-8)).select("q_rk")
+        found.append(top.join(final, "q_rk", "left_semi"))
+        remaining = materialise(remaining.join(final, "q_rk", "left_anti"))
+        if remaining.isEmpty():
+            break
+    else:
+        # Queries with fewer than k candidates above the last threshold: those at the
+        # very start of the history, or unlike anything in it.
+        found.append(materialise(_top_k_pairs(_pairs_by_hour(remaining, c), k)))
     out = found[0]
     for f in found[1:]:
         out = out.unionByName(f)
