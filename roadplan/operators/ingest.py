@@ -114,7 +114,7 @@ def flag_rows(raw: DataFrame) -> DataFrame:
     )
 
 
-def _typed(df: DataFrame) -> DataFrame:
+def typed(df: DataFrame) -> DataFrame:
     """Rename the cleaned columns to their final names (raw names are reused)."""
     out = df
     for name in ("event_cause", "event_type", "priority", "status", "requires_road_closure",
@@ -178,7 +178,7 @@ def finish_ingest(flagged: DataFrame, raw_columns: list[str], scope_cols: list[s
     `flagged` needs a unique, recomputation-stable src_pos column."""
     scope_cols = scope_cols or []
     carry_cols = carry_cols or []
-    numbered = _typed(number_kept(flagged, raw_columns, scope_cols, carry_cols))
+    numbered = typed(number_kept(flagged, raw_columns, scope_cols, carry_cols))
     clean = numbered.select(*carry_cols, *CLEAN_COLUMNS)
     kept_q = numbered.filter(F.size("reasons") > 0).select(*QUARANTINE_COLUMNS)
     dropped_q = flagged.filter(~F.col("kept")).select(
