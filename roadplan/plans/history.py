@@ -9,7 +9,7 @@ from roadplan.config import DEFAULT, PlanConfig
 from roadplan.operators.features import feature_frame
 from roadplan.operators.ingest import IngestResult, ingest_events
 from roadplan.operators.split import split_cut_us, with_split
-from roadplan.operators.targets import with_duration_target, with_synthetic_target
+from roadplan.operators.targets import with_synthetic_target, with_target
 from roadplan.session import materialise
 from roadplan.sources.tables import read_table
 
@@ -30,10 +30,8 @@ def modelling_frame(clean: DataFrame, cfg: PlanConfig = DEFAULT, target: str = "
     """Clean rows with features, exposure, signal, the chosen target (y,
     observed) and, optionally, the chronological split."""
     df = with_synthetic_target(materialise(feature_frame(clean, cfg=cfg)), cfg)
-    if target == "duration":
-        df = with_duration_target(df, cfg)
-    elif target != "synthetic":
-        raise ValueError(f"unknown target {target!r}; choose 'synthetic' or 'duration'")
+    if target != "synthetic":
+        df = with_target(df, target, cfg)
     if split:
         df = with_split(df, split_cut_us(clean, cfg))
     return df.withColumn("slice", F.to_date("start_dt"))

@@ -5,8 +5,6 @@ Functions taking (spark, data_dir) read `incident_log` from data_dir."""
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +19,7 @@ from roadplan.operators.targets import (
 )
 from roadplan.plans.history import clean_incidents, ingest_incidents
 from roadplan.session import scratch_path
+from roadplan.sources.outputs import publish
 from roadplan.sources.schema import schema_check as _schema_check
 from roadplan.sources.tables import read_table
 
@@ -43,23 +42,15 @@ def ingest_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_ingest(result: IngestResult, out_dir: str) -> dict[str, str]:
-    """Write clean table, quarantine and report under out_dir. Each output is
-    written whole with overwrite, so a rerun after a stop replaces it and
-    readers of a finished output never see a partial one."""
-    paths = {name: f"{out_dir.rstrip('/')}/{name}" for name in ("clean_events", "quarantine", "ingest_report")}
-    result.clean.write.mode("overwrite").parquet(paths["clean_events"])
-    result.quarantine.write.mode("overwrite").parquet(paths["quarantine"])
-    result.report.coalesce(1).write.mode("overwrite").parquet(paths["ingest_report"])
-    return paths
+    """Publishes clean table, quarantine and report under `out_dir`; returns their paths."""
+    outputs = {"clean_events": result.clean, "quarantine": result.quarantine, "ingest_report": result.report}
+    return {name: publish(df, f"{out_dir.rstrip('/')}/{name}") for name, df in outputs.items()}
 
 
 def ingest_events(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Full ingest run: check columns, clean, write clean rows, quarantine and
     report; returns the written clean table."""
-    # A folder of its own for every run: earlier results stay readable.
-    out_dir = out_dir or scratch_path(spark, f"ingest-{uuid.uuid4().hex}")
-    result = ingest_incidents(spark, data_dir)
-    paths = write_ingest(result, out_dir)
+    paths = write_ingest(ingest_incidents(spark, data_dir), out_dir or scratch_path(spark, "ingest"))
     return spark.read.parquet(paths["clean_events"]).select(*CLEAN_COLUMNS)
 
 

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from roadplan.config import DEFAULT, PlanConfig
 from roadplan.plans.history import clean_incidents, modelling_frame
-from roadplan.session import checkpoint_dir, materialise
+from roadplan.session import checkpoint_dir, materialise, scratch_path
+from roadplan.sources.outputs import publish
 from roadplan.operators.analogs import retrieve_analogs
 from roadplan.operators.planning import (
     allocate, allocation, analog_weight, blended, mitigated, rank_in_slices, top_ranks,
@@ -199,12 +200,15 @@ def analogs(spark, data_dir: str) -> DataFrame:
     return replay_run(spark, data_dir).scored.select("row_key", "estimate", "spread", "support", "analog_ids")
 
 
-def analog_confidence(spark, data_dir: str) -> DataFrame:
+def confidence_tier() -> Column:
     """strong / mixed / thin by how many analogs share the incident's cause."""
-    sc = replay_run(spark, data_dir).scored
-    return sc.select("row_key", F.col("same_cause").cast("int").alias("same_cause"),
-                     F.when(F.col("same_cause") >= 3, "strong").when(F.col("same_cause") >= 1, "mixed")
-                     .otherwise("thin").alias("tier"))
+    same = F.col("same_cause")
+    return F.when(same >= 3, "strong").when(same >= 1, "mixed").otherwise("thin")
+
+
+def analog_confidence(spark, data_dir: str) -> DataFrame:
+    scored = replay_run(spark, data_dir).scored
+    return scored.select("row_key", F.col("same_cause").cast("int").alias("same_cause"), confidence_tier().alias("tier"))
 
 
 def analog_weight_job(spark, data_dir: str) -> DataFrame:
@@ -223,20 +227,34 @@ def officer_allocation(spark, data_dir: str) -> DataFrame:
     return replay_run(spark, data_dir).plan.select("slice", "row_key", F.col("rank").cast("int"), "officers")
 
 
-def daily_playbook_job(spark, data_dir: str) -> DataFrame:
-    return daily_playbook(replay_run(spark, data_dir).plan)
+def daily_playbook_job(spark, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Playbook of every replayed day, also written by day under `out_dir`."""
+    rows = daily_playbook(replay_run(spark, data_dir).plan)
+    publish(rows, out_dir or scratch_path(spark, "playbook"), "slice")
+    return rows
 
 
 def playbook_tally_job(spark, data_dir: str) -> DataFrame:
     return playbook_tally(replay_run(spark, data_dir).plan)
 
 
-def replay_log_job(spark, data_dir: str) -> DataFrame:
-    return replay_log(replay_run(spark, data_dir).plan)
+def replay_log_job(spark, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Forecast, plan and outcome of every replayed incident, also written by day
+    under `out_dir`."""
+    rows = replay_log(replay_run(spark, data_dir).plan)
+    publish(rows, out_dir or scratch_path(spark, "replay_log"), "slice")
+    return rows
 
 
-def replay_kpis_job(spark, data_dir: str) -> DataFrame:
-    return replay_kpis(replay_log(replay_run(spark, data_dir).plan))
+def replay_kpis_job(spark, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """KPIs of the replay. With the sizes of the split they are also written as JSON
+    under `out_dir`."""
+    frame = replay_frame(spark, data_dir)
+    kpis = materialise(replay_kpis(replay_log(run_replay(frame).plan)))
+    sizes = {r["split"]: F.lit(r["count"]) for r in frame.groupBy("split").count().collect()}
+    summary = kpis.withColumns({f"{split}_rows": sizes.get(split, F.lit(0)) for split in ("train", "replay")})
+    publish(summary, out_dir or scratch_path(spark, "replay_kpis"), form="json")
+    return kpis
 
 
 def replay_kpis_duration(spark, data_dir: str) -> DataFrame:

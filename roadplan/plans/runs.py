@@ -6,6 +6,7 @@ from __future__ import annotations
 
 import json
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +22,9 @@ from roadplan.plans.models import importances, score, train_or_load
 from roadplan.plans.replay import (
     daily_playbook, forecast, lift, lift_allocations, plan_days, replay_kpis, replay_log,
 )
+from roadplan.plans.upload_files import log_errors
 from roadplan.session import materialise, scratch_path
+from roadplan.sources.outputs import publish
 from roadplan.sources.tables import read_table
 
 
@@ -48,9 +51,9 @@ def replay_with_model(spark: SparkSession, data_dir: str, cfg: PlanConfig = DEFA
     pool = train.filter((F.col("observed") == 1) & F.col("y").isNotNull())
     scored = forecast(queries, pool, cfg, base=F.col("base"))
     plan = materialise(plan_days(scored, cfg))
-    daily_playbook(plan).write.mode("overwrite").partitionBy("slice").parquet(os.path.join(out_dir, "playbook"))
+    publish(daily_playbook(plan), os.path.join(out_dir, "playbook"), "slice")
     log = replay_log(plan)
-    log.write.mode("overwrite").partitionBy("slice").parquet(os.path.join(out_dir, "replay_log"))
+    publish(log, os.path.join(out_dir, "replay_log"), "slice")
     kpis = replay_kpis(log).first().asDict()
     lifts = {r["mode"]: r.asDict() for r in lift(lift_allocations(plan, cfg)).collect()}
     dur = with_duration_target(clean)
@@ -73,9 +76,8 @@ def replay_with_model(spark: SparkSession, data_dir: str, cfg: PlanConfig = DEFA
         "duration_median_min": q[0.5], "duration_p90_min": q[0.9],
         "top_features": [f for f, _ in top],
     }
-    path = os.path.join(out_dir, "run_summary")
-    spark.createDataFrame([(json.dumps(record, default=str),)], "summary string") \
-        .coalesce(1).write.mode("overwrite").text(path)
+    summary = spark.createDataFrame([(json.dumps(record, default=str),)], "summary string").coalesce(1)
+    publish(summary, os.path.join(out_dir, "run_summary"), form="text")
     return record
 
 
@@ -110,10 +112,10 @@ def _history(spark: SparkSession, data_dir: str, cfg: PlanConfig) -> DataFrame:
 
 def forecast_upload(spark: SparkSession, data_dir: str, cfg: PlanConfig = DEFAULT) -> DataFrame:
     """Ledger of every usable upload, forecast with the stored (or freshly
-    fitted) model blended with analogs; fails when an upload has no usable row."""
-    errors = uploads.upload_errors(spark, data_dir).collect()
-    if errors:
-        raise ValueError("uploads without usable rows: " + ", ".join(str(r["upload_id"]) for r in errors))
+    fitted) model blended with analogs. Uploads without a usable row are listed with
+    the reason under `forecast_upload_errors` in the job folder."""
+    errors = log_errors(read_table(spark, data_dir, "upcoming_log"))
+    publish(errors, scratch_path(spark, "forecast_upload_errors"), form="json")
     history = _history(spark, data_dir, cfg)
     model, _, _ = train_or_load(spark, history, cfg)
     rows = uploads.ingest_uploads(spark, data_dir).clean
@@ -134,21 +136,17 @@ def plan_feed_rows(history: DataFrame, rows: DataFrame, upload_id, cfg: PlanConf
 
 
 def feed_refresh(spark: SparkSession, data_dir: str, cfg: PlanConfig = DEFAULT, out_dir: str | None = None) -> DataFrame:
-    """Normalise feed drops, append new ids to a copy of the seen store,
-    forecast the new rows against the history and replace the latest plan
-    view; the previous view stays in place if any step fails."""
-    out_dir = out_dir or scratch_path(spark, "feed_refresh")
+    """Normalise feed drops, record events with new ids as seen, forecast them
+    against the history and publish the plan as the newest view; readers keep the
+    one before if any step fails."""
+    out_dir = out_dir or scratch_path(spark, f"feed_refresh-{uuid.uuid4().hex}")
     rows = feeds.normalised_feed(spark, data_dir)
     unresolved = rows.filter(~F.col("resolved")).count()
-    store = read_table(spark, data_dir, "seen_store")
-    store_ids = store.select("id").filter(F.col("id").isNotNull()).distinct()
-    fresh = materialise(feeds.first_drop_rows(rows.filter("resolved"), store_ids))
     store_dir = os.path.join(out_dir, "seen_store")
-    store.write.mode("overwrite").parquet(store_dir)
-    feeds.append_to_store(fresh, store_dir)
+    fresh = materialise(feeds.first_drop_rows(rows.filter("resolved"), feeds.seen_ids(spark, data_dir, store_dir)))
     history = _history(spark, data_dir, cfg)
     model, _, _ = train_or_load(spark, history, cfg)
     view = materialise(plan_feed_rows(history, fresh, 0, cfg, model))
-    view.withColumn("unresolved_events", F.lit(unresolved)) \
-        .write.mode("overwrite").json(os.path.join(out_dir, "latest_view"))
+    publish(view.withColumn("unresolved_events", F.lit(unresolved)), os.path.join(out_dir, "view"), form="json")
+    feeds.append_to_store(fresh, store_dir)  # last: events of a failed run are new again in the next
     return view

@@ -24,7 +24,9 @@ from roadplan.operators.analogs import search, summarise
 from roadplan.operators.targets import with_synthetic_target
 from roadplan.plans.history import clean_incidents
 from roadplan.plans.replay import QUERY_COLUMNS
-from roadplan.session import materialise
+from roadplan.plans.upload_files import log_errors
+from roadplan.session import materialise, scratch_path
+from roadplan.sources.outputs import publish
 from roadplan.sources.tables import read_table
 
 PLAN_COLUMNS = ["upload_id", "row_key", "event_id", "predicted", "population_exposure", "score",
@@ -76,13 +78,13 @@ def combined(history: DataFrame, uploads: DataFrame, cfg: PlanConfig = DEFAULT)
     return up, hist_changed.select("upload_id", "row_key", "signal", "y")
 
 
-def plan_uploads(history_frame: DataFrame, uploads: DataFrame, cfg: PlanConfig = DEFAULT,
+def plan_uploads(history: DataFrame, uploads: DataFrame, cfg: PlanConfig = DEFAULT,
                  base_forecaster=None) -> DataFrame:
-    """Forecast and plan every upload. history_frame: history modelling frame
+    """Forecast and plan every upload. history: its modelling frame
     (features, signal, y); uploads: cleaned upload rows with upload_id.
     base_forecaster: DataFrame -> DataFrame adding a `base` column to upload
     rows with features (default: the synthetic signal)."""
-    up, hist_changed = combined(history_frame, uploads, cfg)
+    up, hist_changed = combined(history, uploads, cfg)
     up = materialise(up)
     queries = up.filter(F.col("signal").isNotNull())
     base = None
@@ -92,7 +94,7 @@ def plan_uploads(history_frame: DataFrame, uploads: DataFrame, cfg: PlanConfig =
     # Upload row keys repeat across files: search on a file-qualified key.
     q = queries.select(F.concat_ws("#", F.col("upload_id").cast("string"), "row_key").alias("qid"),
                        *QUERY_COLUMNS).drop("row_key").withColumnRenamed("qid", "row_key")
-    pool = history_frame.filter(F.col("y").isNotNull()) \
+    pool = history.filter(F.col("y").isNotNull()) \
         .select(*QUERY_COLUMNS, "y", "event_id", "address")
     top = search(q, pool, cfg, pool_extras=["y", "event_id", "address"])
     # Outcomes of analogs whose features the upload changed.
@@ -112,7 +114,7 @@ def plan_uploads(history_frame: DataFrame, uploads: DataFrame, cfg: PlanConfig =
     return allocate(plan, ["upload_id"], "rank", cfg)
 
 
-def _history_frame(spark: SparkSession, data_dir: str, cfg: PlanConfig = DEFAULT) -> DataFrame:
+def history_frame(spark: SparkSession, data_dir: str, cfg: PlanConfig = DEFAULT) -> DataFrame:
     from roadplan.plans.history import modelling_frame
 
     return materialise(modelling_frame(clean_incidents(spark, data_dir), cfg, split=False))
@@ -120,23 +122,21 @@ def _history_frame(spark: SparkSession, data_dir: str, cfg: PlanConfig = DEFAULT
 
 def upload_plans(spark: SparkSession, data_dir: str, cfg: PlanConfig = DEFAULT) -> DataFrame:
     uploads = ingest_uploads(spark, data_dir).clean
-    return materialise(plan_uploads(_history_frame(spark, data_dir, cfg), uploads, cfg))
+    return materialise(plan_uploads(history_frame(spark, data_dir, cfg), uploads, cfg))
 
 
-def upload_plan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Single-pool plan of every uploaded file; uploads without usable rows
-    produce no rows (they are listed by upload_errors)."""
-    return upload_plans(spark, data_dir).select(*PLAN_COLUMNS)
-
-
-def upload_errors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Uploads that cannot be planned because no row is usable."""
-    return upload_ingest_report(spark, data_dir).filter(~F.col("usable")) \
-        .select("upload_id", F.lit("no usable rows").alias("error"))
+def upload_plan(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Single-pool plan of every upload, also written by upload under `plans` in
+    `out_dir`. Uploads without a usable row have no plan and are listed under `errors`."""
+    out_dir = out_dir or scratch_path(spark, "upload_plan")
+    publish(log_errors(read_table(spark, data_dir, "upcoming_log")), f"{out_dir}/errors", form="json")
+    plan = upload_plans(spark, data_dir).select(*PLAN_COLUMNS)
+    publish(plan, f"{out_dir}/plans", "upload_id")
+    return plan
 
 
 def combined_features(spark: SparkSession, data_dir: str, cfg: PlanConfig = DEFAULT) -> DataFrame:
-    history = _history_frame(spark, data_dir, cfg)
+    history = history_frame(spark, data_dir, cfg)
     up, _ = combined(history, ingest_uploads(spark, data_dir).clean, cfg)
     return up.select("upload_id", "row_key", "concurrent_events", "event_span_km", "population_exposure", "signal")
 
@@ -174,13 +174,11 @@ LEDGER_COLUMNS = ["upload_id", "rank", "event_id", "cause", "type", "addr", "cor
                   "predicted_delay", "exposure", "score", "officers", "closure", "lat", "lon", "analogs"]
 
 
-def ledger(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ledger_rows(upload_plans(spark, data_dir)).select(*LEDGER_COLUMNS)
-
-
-def write_ledgers(ledger_df: DataFrame, out_dir: str) -> None:
-    """One JSON document per ledger row, partitioned by upload."""
-    ledger_df.write.mode("overwrite").partitionBy("upload_id").json(out_dir)
+def ledger(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Ledger of every upload, also written as JSON by upload under `out_dir`."""
+    rows = ledger_rows(upload_plans(spark, data_dir)).select(*LEDGER_COLUMNS)
+    publish(rows, out_dir or scratch_path(spark, "ledger"), "upload_id", form="json")
+    return rows
 
 
 def header_rows(plan: DataFrame, uploads_clean: DataFrame, cfg: PlanConfig = DEFAULT) -> DataFrame:
@@ -202,7 +200,7 @@ def header_rows(plan: DataFrame, uploads_clean: DataFrame, cfg: PlanConfig = DEF
 
 def ledger_header(spark: SparkSession, data_dir: str) -> DataFrame:
     uploads = ingest_uploads(spark, data_dir).clean
-    plan = materialise(plan_uploads(_history_frame(spark, data_dir), uploads))
+    plan = materialise(plan_uploads(history_frame(spark, data_dir), uploads))
     return header_rows(plan, uploads)
 
 
@@ -283,24 +281,26 @@ def latest_overrides(overrides: DataFrame, cfg: PlanConfig = DEFAULT) -> DataFra
         "event_id", F.col("o.officers").alias("override_officers"), F.col("o.reason").alias("override_reason"))
 
 
-def apply_overrides(plan: DataFrame, overrides: DataFrame, cfg: PlanConfig = DEFAULT) -> DataFrame:
-    latest = latest_overrides(overrides, cfg)
-    out = plan.join(latest, "event_id", "left")
-    hit = F.col("override_officers").isNotNull()
-    return out.select(
-        "upload_id", "row_key", "event_id", F.col("officers").alias("officers_assigned"),
-        hit.alias("overridden"), "override_officers", "override_reason",
-        F.when(hit, F.col("override_officers")).otherwise(F.col("officers")).cast("int").alias("officers_final"))
+def with_overrides(plan: DataFrame, overrides: DataFrame, cfg: PlanConfig = DEFAULT) -> DataFrame:
+    """`plan` with the latest valid override of each incident and the officers that
+    result."""
+    final = F.coalesce("override_officers", "officers").cast("int")
+    return plan.join(latest_overrides(overrides, cfg), "event_id", "left").withColumns(
+        {"overridden": F.col("override_officers").isNotNull(), "officers_final": final})
 
 
-def override_apply(spark: SparkSession, data_dir: str) -> DataFrame:
-    plan = upload_plans(spark, data_dir)
-    return apply_overrides(plan, read_table(spark, data_dir, "plan_overrides"))
+def apply_overrides(plan: DataFrame, overrides: DataFrame, cfg: PlanConfig = DEFAULT) -> DataFrame:
+    return with_overrides(plan, overrides, cfg).select(
+        "upload_id", "row_key", "event_id", F.col("officers").alias("officers_assigned"),
+        "overridden", "override_officers", "override_reason", "officers_final")
 
 
-def write_override_audit(overrides: DataFrame, out_dir: str) -> None:
-    """Every override row, valid or not, kept as the audit log."""
-    overrides.write.mode("append").parquet(out_dir)
+def override_apply(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Plans with operators' overrides. Every override, valid or not, is kept in the
+    audit log in `out_dir`."""
+    overrides = read_table(spark, data_dir, "plan_overrides")
+    publish(overrides, out_dir or scratch_path(spark, "override_audit"))
+    return apply_overrides(upload_plans(spark, data_dir), overrides)
 
 
 def override_tally(spark: SparkSession, data_dir: str, cfg: PlanConfig = DEFAULT) -> DataFrame:
