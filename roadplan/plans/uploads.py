@@ -11,7 +11,7 @@ All uploads are processed in one distributed job keyed by upload_id."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roadplan.config import DEFAULT, PlanConfig
@@ -229,12 +229,11 @@ def severity(spark: SparkSession, data_dir: str) -> DataFrame:
         "upload_id", "rank", "sev", "bar_pct", "hue", "officers_suggested")
 
 
-def operational_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+def guidance_rows(ledger_df: DataFrame) -> DataFrame:
     """Guidance codes per ledger row: barricading, diversion, supervisor."""
-    sev = severity_rows(ledger_rows(upload_plans(spark, data_dir)))
     on_corridor = F.col("corridor") != "Non-corridor"
     closure = F.col("closure")
-    return sev.select(
+    return severity_rows(ledger_df).select(
         "upload_id", "rank",
         F.when(closure, "full").otherwise("light").alias("barricade"),
         F.when(closure & on_corridor, "divert_off_corridor").when(closure, "divert_around_site")
@@ -242,21 +241,26 @@ def operational_plan(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.col("sev") >= 0.66).alias("supervisor"), "officers")
 
 
-def diversion_points(spark: SparkSession, data_dir: str) -> DataFrame:
+def operational_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    return guidance_rows(ledger_rows(upload_plans(spark, data_dir)))
+
+
+def diversion_rows(ledger_df: DataFrame) -> DataFrame:
     """End points about 1.2 km south-west and north-east of each closure."""
-    led = ledger_rows(upload_plans(spark, data_dir))
-    led = led.filter(F.col("closure") & F.col("lat").isNotNull() & F.col("lon").isNotNull())
+    led = ledger_df.filter(F.col("closure") & F.col("lat").isNotNull() & F.col("lon").isNotNull())
     dlat = F.lit(1.2 / 111)
     dlon = 1.2 / (111 * F.cos(F.radians("lat")))
     return led.select("upload_id", "rank", (F.col("lat") - dlat).alias("sw_lat"), (F.col("lon") - dlon).alias("sw_lon"),
                       (F.col("lat") + dlat).alias("ne_lat"), (F.col("lon") + dlon).alias("ne_lon"))
 
 
-def pin_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Spread pins sharing (4-decimal) coordinates along a golden-angle spiral."""
-    from pyspark.sql import Window
+def diversion_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    return diversion_rows(ledger_rows(upload_plans(spark, data_dir)))
+
 
-    led = ledger_rows(upload_plans(spark, data_dir)).filter(F.col("lat").isNotNull() & F.col("lon").isNotNull())
+def pin_rows(ledger_df: DataFrame) -> DataFrame:
+    """Spread pins sharing (4-decimal) coordinates along a golden-angle spiral."""
+    led = ledger_df.filter(F.col("lat").isNotNull() & F.col("lon").isNotNull())
     grp = Window.partitionBy("upload_id", F.round("lat", 4), F.round("lon", 4)).orderBy("rank")
     led = led.withColumn("n", (F.row_number().over(grp) - 1).cast("int"))
     a = 2.399 * F.col("n")
@@ -268,6 +272,10 @@ def pin_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
         .alias("pin_lon"))
 
 
+def pin_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pin_rows(ledger_rows(upload_plans(spark, data_dir)))
+
+
 # ---------------------------------------------------------------- overrides
 
 

@@ -1,11 +1,11 @@
 """Seen-events store kept current from a stream of feed drops.
 
-Each micro-batch is normalised, stripped of ids already in the initial store,
-reduced to the earliest occurrence per id by (landed_at, drop_id, position),
-and merged into the store: the new store version keeps, per id, the earlier of
-the stored row and the batch's row, so a late drop holding an earlier
-occurrence replaces it (upsert by id). Version folders are named by batch id,
-so a replayed batch rebuilds the same version."""
+Each micro-batch is normalised, stripped of ids already in the initial store and
+reduced to the earliest occurrence per id by (landed_at, drop_id, position). It is
+written into a folder named by its batch id, so a replayed batch replaces itself and
+no batch rewrites what earlier ones stored. Readers merge the batches: of every id
+the earliest row counts, so a late drop holding an earlier occurrence replaces the
+row stored before (upsert by id)."""
 
 from __future__ import annotations
 
@@ -38,27 +38,23 @@ def start(spark: SparkSession, data_dir: str, source: str, out_dir: str, checkpo
     schema = read_table(spark, data_dir, "feed_drops").schema
     geocode = geocode_lookup(read_table(spark, data_dir, "geocode_cache"))
     stored = read_table(spark, data_dir, "seen_store").select("id").filter(F.col("id").isNotNull()).distinct()
-    versions = os.path.join(out_dir, "store")
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        rows = normalise_events(explode_drops(batch), geocode).filter("resolved")
-        rows = rows.join(stored, "id", "left_anti")
-        fresh = earliest_per_id(rows.select(*STORE_COLUMNS, "landed_at"))
-        earlier = [v for v in list_subdirs(spark, versions, "batch=") if v < f"batch={batch_id:09d}"]
-        if earlier:
-            prev = spark.read.parquet(os.path.join(versions, earlier[-1]))
-            fresh = earliest_per_id(prev.unionByName(fresh))
-        fresh.write.mode("overwrite").parquet(batch_path(versions, batch_id))
+        rows = normalise_events(explode_drops(batch), geocode).filter("resolved").join(stored, "id", "left_anti")
+        earliest = earliest_per_id(rows.select(*STORE_COLUMNS, "landed_at"))
+        earliest.write.mode("overwrite").parquet(batch_path(os.path.join(out_dir, "store"), batch_id))
 
     q = (file_stream(spark, source, schema, max_files).writeStream.foreachBatch(upsert)
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     return q
 
 
-def current_store(spark: SparkSession, out_dir: str) -> DataFrame | None:
-    versions = os.path.join(out_dir, "store")
-    vs = list_subdirs(spark, versions, "batch=")
-    return spark.read.parquet(os.path.join(versions, vs[-1])) if vs else None
+def current_store(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The rows stored by all batches so far, one per id."""
+    store = os.path.join(out_dir, "store")
+    schema = f"{STORE_SCHEMA}, landed_at timestamp"
+    batches = spark.read.schema(schema).parquet(store) if list_subdirs(spark, store) else spark.createDataFrame([], schema)
+    return earliest_per_id(batches).select(*STORE_COLUMNS)
 
 
 def stream_seen_dedup(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -66,7 +62,4 @@ def stream_seen_dedup(spark: SparkSession, data_dir: str, out_dir: str | None =
     beyond the initial store, one per id."""
     out, ckpt = job_dirs(spark, "stream_seen", out_dir, data_dir)
     run_available(start(spark, data_dir, f"{data_dir.rstrip('/')}/feed_drops.parquet", out, ckpt))
-    store = current_store(spark, out)
-    if store is None:
-        return spark.createDataFrame([], STORE_SCHEMA)
-    return store.select(*STORE_COLUMNS)
+    return current_store(spark, out)

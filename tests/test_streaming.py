@@ -1,23 +1,24 @@
-"""Streaming ingest over several file drops, with a stop and restart, ends
-with exactly the batch ingest's rows and counters."""
+"""Streams over several file drops, with a stop and restart, end with exactly the
+rows that one run over all drops gives."""
 
 from __future__ import annotations
 
+import datetime as dt
+import hashlib
 import os
-import tempfile
 
 import pandas as pd
 
 from conftest import assert_frames_match, data_dir
 from roadplan.operators.ingest import CLEAN_COLUMNS
 from roadplan.plans import incidents
-from roadplan.streaming import ingest_stream
+from roadplan.streaming import ingest_stream, seen_stream
 
 
-def test_stream_ingest_restart_equals_batch(spark):
+def test_stream_ingest_restart_equals_batch(spark, tmp_path):
     src = data_dir("sf0.001")
     raw = spark.read.parquet(f"{src}/incident_log.parquet")
-    work = tempfile.mkdtemp(prefix="roadplan-stream-test-")
+    work = str(tmp_path)
     landing = os.path.join(work, "landing")
     pdf = raw.toPandas()
     parts = [pdf.iloc[i::4] for i in range(4)]
@@ -40,3 +41,39 @@ def test_stream_ingest_restart_equals_batch(spark):
     assert len(q_stream) == len(q_batch)
     assert sorted(map(str, q_stream["row_key"])) == sorted(map(str, q_batch["row_key"]))
     assert isinstance(q_stream, pd.DataFrame)
+
+
+EVENT = "struct<title:string,kind:string,venue:string,start:string,end:string,closure:boolean,priority:string,lat:double,lon:double>"
+
+
+def test_seen_store_keeps_the_earliest_row_of_every_id(spark, tmp_path):
+    """Feed drops made up for the test. The last one arrives late but landed first."""
+    def event(title, priority=None):
+        return (title, "vip", None, "2024-05-20 10:00+00", None, None, priority, 12.5, 77.5)
+
+    def land(drop, day, *events):
+        spark.createDataFrame(
+            [(drop, f"{drop}.json", dt.datetime(2024, 5, day), None, list(events))],
+            f"drop_id long, file_name string, landed_at timestamp, comment string, events array<{EVENT}>",
+        ).coalesce(1).write.mode("append").parquet(f"{tmp_path}/feed_drops.parquet")
+
+    def held():
+        return {(r["address"], r["priority"], r["drop_id"], r["position"]) for r in seen_stream.current_store(spark, out).collect()}
+
+    def run():
+        seen_stream.start(spark, str(tmp_path), f"{tmp_path}/feed_drops.parquet/", out, f"{tmp_path}/progress").awaitTermination()
+
+    out = f"{tmp_path}/out"
+    spark.createDataFrame([("Nowhere", None, None)], "place string, lat double, lon double").write.parquet(f"{tmp_path}/geocode_cache.parquet")
+    spark.createDataFrame([(None,), ("FEED" + hashlib.md5(b"known2024-05-20 10:00+00").hexdigest()[:12],)], "id string").write.parquet(
+        f"{tmp_path}/seen_store.parquet")
+    assert held() == set()
+    land(5, 5, event("known"), event("walk", "first"), event("walk", "second"))
+    run()
+    assert held() == {(None, "first", 5, 2)}
+    run()  # nothing new
+    land(6, 6, event("walk", "again"), event("match"))
+    land(7, 3, event("match", "late"))
+    land(8, 7)
+    run()
+    assert held() == {(None, "first", 5, 2), (None, "late", 7, 1)}
