@@ -9,6 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from roadplan.plans import uploads
+from roadplan.sources.outputs import publish
+from roadplan.streaming.forecast_stream import latest_view
 
 PLAN = (
     "upload_id long, rank long, event_id string, event_cause string, event_type string, address string, corridor string, "
@@ -89,3 +91,13 @@ def test_pins_that_share_a_place_fan_out(plan):
     assert (rows[1]["pin_lat"], rows[1]["pin_lon"]) == (60.0, 10.0)
     assert rows[2]["pin_lat"] == pytest.approx(60.00001 + 0.016 * math.cos(2.399))
     assert rows[4]["pin_lon"] == pytest.approx(10 + 0.02 * math.sin(4.798) / 0.5)
+
+
+def test_newest_plan_view(spark, plan, tmp_path):
+    ledger = uploads.ledger_rows(plan).select(*uploads.LEDGER_COLUMNS)
+    before = latest_view(spark, str(tmp_path))
+    assert before.count() == 0 and before.dtypes == ledger.dtypes
+    for upload in (1, 2):
+        publish(ledger.filter(F.col("upload_id") == upload), f"{tmp_path}/views")
+    (tmp_path / "views" / "version-99999999999999999999-cut").mkdir()  # a run that stopped midway
+    assert {r["upload_id"] for r in latest_view(spark, str(tmp_path)).collect()} == {2}
