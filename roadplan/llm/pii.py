@@ -24,6 +24,9 @@ class Kind(NamedTuple):
     score: float
     context: str  # words that raise the score
     least: float = 0.0  # spans that score less are dropped
+    # If set, a match takes only so many characters and its value is group 1, which
+    # looks ahead: the next match may start inside a value that turns out invalid.
+    head: int = 0
 
 
 def _digits(m: Column) -> Column:
@@ -44,6 +47,16 @@ def _is_iban(m: Column) -> Column:
         lambda rest, c: F.when(c <= "9", rest * 10 + F.ascii(c) - 48).otherwise(rest * 100 + F.ascii(c) - 55) % 97) == 1
 
 
+# Characters of an account number by country, those that use one unregistered too.
+IBAN_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "AO CV GW LY MZ PT ST", 26: "DZ IR IS TR", 27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD",
+    28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG", 29: "BR EG PS QA UA", 30: "JO KW MU YE",
+    31: "MT SC", 32: "LC", 33: "RU"}
+_IBAN = "|".join(
+    f"(?:{codes.replace(' ', '|')})[0-9]{{2}}(?: ?[A-Z0-9]){{{n - 4}}}" for n, codes in IBAN_LENGTHS.items())
+
 _BYTE = "0*(25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 
 KINDS = [
@@ -54,20 +67,24 @@ KINDS = [
     Kind("card", r"[0-9](?:[ -]?[0-9])++", _is_card, 0.7, "card|visa|credit|debit|paid|payment"),
     Kind("phone", r"\+[0-9][ ().0-9-]+[0-9]",
          lambda m: F.length(_digits(m)).between(10, 15), 0.6, "phone|call|tel|mobile|fax"),
-    Kind("iban", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}+(?![A-Za-z0-9])",
-         _is_iban, 0.8, "iban|account|bank|transfer", least=0.5),
+    Kind("iban", rf"(?<![A-Za-z0-9])(?=[A-Z]{{2}}[0-9]{{2}})(?=({_IBAN})(?![A-Za-z0-9]))[A-Z]{{2}}",
+         _is_iban, 0.8, "iban|account|bank|transfer", least=0.5, head=2),
 ]
 
 
 def _spans(found: Column, gaps: Column, order: int, kind: Kind) -> Column:
     """Confirmed spans of one kind. `gaps` are the pieces of the text around the
     matches `found`; the lengths of both give each match's place."""
+    def taken(m: Column) -> Column:
+        return F.lit(kind.head) if kind.head else F.length(m)
+
     ends = F.aggregate(
         F.arrays_zip(found.alias("m"), gaps.alias("gap")), F.array(F.lit(0)),
-        lambda a, x: F.array_append(a, F.element_at(a, -1) + F.length(x["gap"]) + F.coalesce(F.length(x["m"]), F.lit(0))))
+        lambda a, x: F.array_append(a, F.element_at(a, -1) + F.length(x["gap"]) + F.coalesce(taken(x["m"]), F.lit(0))))
 
     def span(m: Column, i: Column) -> Column:
-        near = F.lower(F.concat_ws(" ", F.right(gaps[i], F.lit(NEAR)), F.left(gaps[i + 1], F.lit(NEAR))))
+        behind = F.substr(gaps[i + 1], F.length(m) - taken(m) + 1, F.lit(NEAR))
+        near = F.lower(F.concat_ws(" ", F.right(gaps[i], F.lit(NEAR)), behind))
         return F.struct(
             m.alias("value"), F.length(gaps[i]).alias("after"),
             (kind.score + F.when(near.rlike(kind.context), CONTEXT_BONUS).otherwise(0.0)).alias("score"))
@@ -84,11 +101,12 @@ def with_personal_data(docs: DataFrame, kinds: list[Kind] = KINDS, text: str = "
     of `kinds`, as structs of start, order (the kind's place in `kinds`), end
     (exclusive, both in code points), kind, value and score (0 to 1).
 
-    Matches of a kind do not overlap; the leftmost counts, and one that fails its
-    check is dropped without a second try. Null and empty texts have no spans."""
+    Matches of a kind without `head` do not overlap; the leftmost counts, and one that
+    fails its check is dropped without a second try. Null and empty texts have no spans."""
     names = [k.name for k in kinds]
     found = docs.withColumns({
-        f"__found_{k.name}": F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(k.pattern), F.lit(0)) for k in kinds})
+        f"__found_{k.name}": F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(k.pattern), F.lit(int(k.head > 0)))
+        for k in kinds})
     cut = found.withColumns({
         f"__gaps_{k.name}": F.when(F.size(f"__found_{k.name}") > 0, F.split(text, k.pattern, -1)) for k in kinds})
     spans = cut.withColumns({

@@ -112,6 +112,18 @@ def test_personal_data_in_odd_places(spark):
     assert [s[3] for s in spans[6]] == ["iban"] and not spans[7]
 
 
+def test_account_numbers_end_where_their_country_says(spark):
+    """Published example numbers in sentences made up for the test."""
+    gb, de, no = "GB82 WEST 1234 5698 7654 32", "DE89 3704 0044 0532 0130 00", "NO9386011117947"
+    rows = {
+        f"Send it to {gb} Please": [gb], f"{gb} 2024 and {de} A": [gb, de], f"{gb} {de} {no} X1": [gb, de, no],
+        f"\U0001f600 AT12 {gb} THANKS": [gb], f"{gb}1 {gb}x x{gb}": [], f"{no}, {de.replace(' ', '')}.": [no, de.replace(" ", "")]}
+    docs = spark.createDataFrame([(t,) for t in rows], "text string")
+    for r in pii.with_personal_data(docs, [k for k in pii.KINDS if k.name == "iban"]).collect():
+        assert [s["value"] for s in r["personal_data"]] == rows[r["text"]]
+        assert all(r["text"][s["start"]:s["end"]] == s["value"] for s in r["personal_data"])
+
+
 def repeated_words(words: list[str], width: int = 8) -> int:
     windows = [tuple(words[i:i + width]) for i in range(len(words) - width + 1)]
     again = {i for i, w in enumerate(windows) if windows.count(w) > 1}
