@@ -44,21 +44,26 @@ def token_counts(spark: SparkSession, data_dir: str, tokenizer: str | None = Non
 
 def licence_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Licences that every document names or quotes. `n_base`, `first_word`,
-    `last_word` and `base_labels` cover the short phrases, `labels` and `score` (the
-    best match of a notice) all notices."""
+    `last_word` and `base_labels` cover the short phrases, `labels` and `score` all
+    notices. `score` is the best match of a licence: the share of its text or notice
+    that is there, 1 if the file only names it."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    found = licences.with_licences(docs, licences.PHRASES + licences.NOTICES)
+    notices = licences.PHRASES + licences.NOTICES
+    found = licences.with_licences(docs, notices)
+    texts = F.filter("licences", lambda h: h["notice"].isin([i for i, n in enumerate(notices) if n.key]))
     base = F.filter("licences", lambda h: h["notice"] < len(licences.PHRASES))
 
     def labels(hits):
         return F.array_join(F.array_sort(F.array_distinct(F.transform(hits, lambda h: h["label"]))), ",")
 
-    return found.withColumn("base", base).select(
+    quoted = found.withColumns({"base": base, "quoted": F.array_distinct(F.transform(texts, lambda h: h["label"])), "texts": texts})
+    named = F.filter("licences", lambda h: ~F.array_contains("quoted", h["label"]))
+    return quoted.select(
         "doc_id", "n_words", F.size("base").cast("long").alias("n_base"),
         F.array_min(F.transform("base", lambda h: h["word"])).alias("first_word"),
         F.array_max(F.transform("base", lambda h: h["word"])).alias("last_word"),
         labels("base").alias("base_labels"), labels("licences").alias("labels"),
-        F.coalesce(F.array_max(F.transform("licences", lambda h: h["share"])), F.lit(0.0)).alias("score"))
+        F.coalesce(F.array_max(F.transform(F.concat("texts", named), lambda h: h["share"])), F.lit(0.0)).alias("score"))
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

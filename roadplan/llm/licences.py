@@ -10,6 +10,7 @@ word. Common words never open a comparison."""
 from __future__ import annotations
 
 import math
+import pkgutil
 from collections import Counter, defaultdict
 from typing import NamedTuple
 
@@ -32,32 +33,69 @@ PHRASES = [
     Notice("cc-by-nc", "cc by nc"),
 ]
 
-# Opening words of the licences' own texts and of their recommended notices.
-NOTICES = [
-    Notice("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software"
-           " and associated documentation files the software to deal in the software without restriction",
-           "permission is hereby granted free of charge to any person obtaining a copy of this software"),
-    Notice("apache-2", "you may not use this file except in compliance with the license you may obtain a copy of"
-           " the license at http www apache org licenses license 2 0",
-           "you may not use this file except in compliance with the license"),
+# Names that are no short forms.
+NAMES = [
     Notice("gpl-2", "gnu general public license version 2"),
     Notice("gpl-3", "gnu general public license version 3"),
     Notice("lgpl", "gnu lesser general public license"),
     Notice("agpl-3", "gnu affero general public license"),
-    Notice("bsd", "redistribution and use in source and binary forms with or without modification are permitted"
-           " provided that the following conditions are met",
-           "redistribution and use in source and binary forms with or without modification are permitted"),
-    Notice("isc", "permission to use copy modify and or distribute this software for any purpose with or without"
-           " fee is hereby granted", "distribute this software for any purpose with or without fee is hereby granted"),
-    Notice("mpl-2", "this source code form is subject to the terms of the mozilla public license v 2 0",
-           "mozilla public license v 2 0"),
-    Notice("unlicense", "this is free and unencumbered software released into the public domain"),
     Notice("cc0", "cc0 1 0 universal"),
     Notice("cc-by-sa", "cc by sa"),
     Notice("cc-by-nd", "cc by nd"),
 ]
 
+
+def _whole(label: str, file: str, key: str) -> Notice:
+    """A licence's whole text, from this package."""
+    return Notice(label, b" ".join(words(pkgutil.get_data(__package__, f"licence_texts/{file}.txt"))).decode(), key)
+
+
+def _gnu(label: str, name: str, version: str, either: str) -> Notice:
+    """The notice that the GNU licences recommend for source files."""
+    key = f"gnu {name} public license as published by the free software foundation {either}version {version}"
+    return Notice(
+        label, f"is free software you can redistribute it and or modify it under the terms of the {key} of the license"
+        " or at your option any later version this program is distributed in the hope that it will be useful but without"
+        " any warranty without even the implied warranty of merchantability or fitness for a particular purpose see the"
+        f" gnu {name} public license for more details you should have received a copy of the gnu {name} public license"
+        " along with this program if not", key)
+
+
+# The licences' whole texts and the notices they recommend for source files.
+TEXTS = [
+    _whole("mit", "MIT", "permission is hereby granted free of charge to any person obtaining a copy of this software"),
+    _whole("apache-2", "Apache-2.0", "apache license version 2 0 january 2004"),
+    Notice("apache-2", "licensed under the apache license version 2 0 the license you may not use this file except in"
+           " compliance with the license you may obtain a copy of the license at http www apache org licenses license 2 0"
+           " unless required by applicable law or agreed to in writing software distributed under the license is"
+           " distributed on an as is basis without warranties or conditions of any kind either express or implied see the"
+           " license for the specific language governing permissions and limitations under the license",
+           "you may not use this file except in compliance with the license"),
+    _whole("gpl-2", "GPL-2", "gnu general public license version 2 june 1991"),
+    _whole("gpl-3", "GPL-3", "gnu general public license version 3 29 june 2007"),
+    _whole("lgpl", "LGPL-2.1", "gnu lesser general public license version 2 1 february 1999"),
+    _whole("lgpl", "LGPL-3", "gnu lesser general public license version 3 29 june 2007"),
+    *[_gnu(*kind, either) for either in ("either ", "") for kind in (
+        ("gpl-2", "general", "2"), ("gpl-3", "general", "3"), ("lgpl", "lesser general", "2 1"),
+        ("lgpl", "lesser general", "3"), ("agpl-3", "affero general", "3"))],
+    _whole("bsd", "BSD-3-Clause", "redistribution and use in source and binary forms with or without modification are permitted"),
+    _whole("bsd", "BSD-2-Clause", "redistribution and use in source and binary forms with or without modification are permitted"),
+    _whole("isc", "ISC", "distribute this software for any purpose with or without fee is hereby granted"),
+    _whole("mpl-2", "MPL-2.0", "mozilla public license version 2 0 1 definitions"),
+    Notice("mpl-2", "this source code form is subject to the terms of the mozilla public license v 2 0 if a copy of the mpl"
+           " was not distributed with this file you can obtain one at", "mozilla public license v 2 0"),
+    _whole("unlicense", "Unlicense", "this is free and unencumbered software released into the public domain"),
+    _whole("cc0", "CC0-1.0", "creative commons legal code cc0 1 0 universal"),
+    _whole("cc-by-sa", "CC-BY-SA-4.0", "creative commons attribution sharealike 4 0 international public license"),
+]
+NOTICES = NAMES + TEXTS
+
 RARE_WORDS = 2
+RUN = 3  # words; a notice is measured by its runs, so inserted names do not matter
+
+
+def _runs(found: list[bytes]) -> set[tuple[bytes, ...]]:
+    return set(zip(*(found[i:] for i in range(RUN))))
 
 
 class NoticeIndex:
@@ -72,22 +110,29 @@ class NoticeIndex:
             rare = sorted(set(key), key=lambda w: (-idf.get(w, math.inf), w))[:RARE_WORDS]
             for w in rare:
                 self.places[w].append((n, at + key.index(w)))
-            self.notices.append((text, key, at, len(rare)))
+            self.notices.append((len(text), key, at, len(rare), _runs(text) if notice.key else None, notice.label))
 
     def find(self, found: list[bytes]) -> list[tuple[int, int, float]]:
-        """(notice, start of its key phrase, share of its words in place) for every
-        place in the words `found` where a key phrase stands, by start."""
+        """(notice, start of its key phrase, share of its text that is there) for every
+        place in the words `found` where a key phrase stands, by start. Of texts with
+        one label and place, such as versions of a licence, the best match counts."""
         if self.places.keys().isdisjoint(found):
             return []
         starts = Counter(
             (n, i - place) for i, w in enumerate(found) if w in self.places for n, place in self.places[w])
-        hits = []
+        names, quotes = [], {}
         for (n, start), agree in starts.items():
-            text, key, at, rare = self.notices[n]
-            if agree == rare and start + at >= 0 and found[start + at:start + at + len(key)] == key:
-                there = sum(start + i >= 0 and found[start + i:start + i + 1] == [w] for i, w in enumerate(text))
-                hits.append((n, start + at, there / len(text)))
-        return sorted(hits, key=lambda h: (h[1], h[0]))
+            size, key, at, rare, runs, label = self.notices[n]
+            place = start + at
+            if agree == rare and place >= 0 and found[place:place + len(key)] == key:
+                if runs is None:
+                    names.append((n, place, 1.0))
+                    continue
+                more = size // 4  # room for words that the file inserts
+                there = runs & _runs(found[max(0, start - more):start + size + more])
+                quotes[label, place] = max(
+                    quotes.get((label, place), (n, place, 0.0)), (n, place, len(there) / len(runs)), key=lambda h: h[2])
+        return sorted([*names, *quotes.values()], key=lambda h: (h[1], h[0]))
 
 
 def word_rarity(docs: DataFrame, vocabulary: set[bytes], text: str = "text") -> dict[bytes, float]:
@@ -105,7 +150,7 @@ def word_rarity(docs: DataFrame, vocabulary: set[bytes], text: str = "text") ->
 def with_licences(docs: DataFrame, notices: list[Notice], text: str = "text") -> DataFrame:
     """`docs` with `n_words` and `licences`: for each place where a notice's key
     phrase stands, the notice's number in `notices`, its label, the key phrase's
-    first word (from 0) and the share of the notice's words found in place.
+    first word (from 0) and the share of the notice's text found around it.
     Texts without words, null ones too, have an empty list. Repeated rows and
     ties each keep their own row."""
     vocabulary = {w for n in notices for w in (n.key or n.text).encode().split()}

@@ -69,7 +69,27 @@ def test_licence_texts_need_their_key_phrase(spark):
     docs = spark.createDataFrame([(1, f"x {notice.text}. Under the MIT license"), (2, cut), (3, None)], "doc_id int, text string")
     found = {r["doc_id"]: [(h["label"], h["word"], h["share"]) for h in r["licences"]]
              for r in licences.with_licences(docs, licences.PHRASES + licences.NOTICES).collect()}
-    assert found == {1: [("bsd", 1, 1.0), ("mit", 22, 1.0)], 2: [], 3: []}
+    assert found == {1: [("bsd", 1, 1.0), ("mit", 1 + len(notice.text.split()), 1.0)], 2: [], 3: []}
+
+
+GPL_HEADER = """
+ * This program is free software: you can redistribute it and/or modify
+ * it under the terms of the GNU General Public License as published by
+ * the Free Software Foundation, either version 3 of the License, or
+ * (at your option) any later version."""
+
+
+def test_licence_score_measures_the_whole_text(spark, tmp_path):
+    whole = {n.label: n.text for n in reversed(licences.TEXTS)}
+    mit, gpl = whole["mit"], next(n.text for n in licences.TEXTS if n.key.endswith("june 2007"))
+    rows = [GPL_HEADER, GPL_HEADER.replace("either version 3", "version 2"), f"MIT License. Copyright A. {mit}", mit[:120],
+            gpl, gpl[:300], "Licensed under the GNU General Public License, version 3.", mit.replace("the authors", "a b c d e")]
+    spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    got = {r["doc_id"]: (r["labels"], r["score"]) for r in jobs.licence_scan(spark, str(tmp_path)).collect()}
+    assert [got[i][0] for i in range(8)] == [
+        "gpl-3", "gpl-2", "mit", "mit", "agpl-3,gpl-3,lgpl", "gpl-3", "gpl-3", "mit"]  # the GPL names its sisters
+    assert got[2][1] == got[4][1] == got[6][1] == 1
+    assert 0.2 < got[0][1] < 0.6 and got[3][1] < 0.2 and got[5][1] < 0.05 and 0.9 < got[7][1] < 1
 
 
 def luhn(digits: str) -> bool:
