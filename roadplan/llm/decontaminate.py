@@ -26,9 +26,9 @@ _DIGITS = 128  # a state has at most so many successors
 
 class PassageScanner:
     """The automaton over the windows of `width` words of items (id, text). An item
-    with fewer words is one window."""
+    with fewer words is one window. The id may be missing."""
 
-    def __init__(self, items: list[tuple[str, bytes]], width: int):
+    def __init__(self, items: list[tuple[str | None, bytes]], width: int):
         self.items, self.width = items, width
         vocabulary = sorted({w for _, text in items for w in words(text)})
         self.size = 1
@@ -54,7 +54,7 @@ class PassageScanner:
         return PassageScanner, (self.items, self.width)
 
     def scan(self, text: bytes) -> tuple[int, list[dict], list[str]]:
-        """Number of words, merged hit passages and the ids of the items found."""
+        """Number of words, merged hit passages and the ids of the items found, if they have one."""
         found = words(text)
         if not len(self.automaton):
             return len(found), [], []
@@ -70,7 +70,7 @@ class PassageScanner:
                 passages[-1][1] = last + 1
             else:
                 passages.append([first, last + 1])
-        return len(found), _places(text, passages), sorted(items)
+        return len(found), _places(text, passages), sorted(items - {None})
 
 
 def _places(text: bytes, passages: list[list[int]]) -> list[dict]:
@@ -106,9 +106,9 @@ def with_benchmark_passages(docs: DataFrame, benchmark: DataFrame, width: int, t
     """`docs` with `n_words`, `passages` (word and code point ranges, ends exclusive,
     that occur in test items) and `items` (ids of these items as strings, sorted).
 
-    `benchmark` has `item_id` and `text`; items without words or without an id
-    are not looked for. Null and empty documents have no words and no passages."""
-    items = benchmark.filter("item_id is not null and text is not null").select(
+    `benchmark` has `item_id` and `text`; passages of items without an id count, but
+    add nothing to `items`. Items without words are not looked for. Null and empty documents have no words and no passages."""
+    items = benchmark.filter("text is not null").select(
         F.col("item_id").cast("string").alias("id"), F.col("text").cast("binary").alias("text"))
     size = items.agg(F.sum(F.length("text"))).first()[0] or 0
     parts = -(-size // most_bytes) or 1

@@ -231,6 +231,15 @@ def test_benchmark_passages_map_to_the_text(spark, most_bytes):
             assert len(re.findall(WORD, lowered(text[p["start"]:p["end"]]))) == p["end_word"] - p["first_word"]
 
 
+@pytest.mark.parametrize("most_bytes", [2_000_000, 10])
+def test_passages_of_items_without_an_id_count(spark, most_bytes):
+    benchmark = spark.createDataFrame([(None, "the lazy dog"), (None, "a cat sat"), ("5", "lazy dog sleeps")], "item_id string, text string")
+    docs = spark.createDataFrame([(1, "See the lazy dog sleeps."), (2, "A cat sat"), (3, "A dog")], "doc_id int, text string")
+    found = decontaminate.with_benchmark_passages(docs, benchmark, 3, most_bytes=most_bytes)
+    assert {r["doc_id"]: ([(p["first_word"], p["end_word"]) for p in r["passages"]], r["items"]) for r in found.collect()} == {
+        1: ([(1, 5)], ["5"]), 2: ([(0, 3)], []), 3: ([], [])}
+
+
 def test_toxicity_on_held_out_documents(spark, small_tables):
     folder = os.path.join(os.path.dirname(small_tables), "sf0.1")
     scores = jobs.toxicity_scores(spark, folder).join(spark.read.parquet(f"{folder}/labels.parquet"), "doc_id")
