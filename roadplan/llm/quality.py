@@ -14,6 +14,7 @@ from roadplan.llm.text import per_text, with_fields
 
 BOILERPLATE, CONTENT = 0, 1
 TRAINING_DOCUMENTS = 3000  # labelled documents a model is fitted on, at most
+TRAINING_LINES = 200  # of each of them, at most; scoring reads all lines
 CHAIN = 16  # lines; longer training documents are several chains
 ROUNDS = 100
 
@@ -115,8 +116,11 @@ def fit(documents: list[list[list[float]]], good: list[int]) -> LineModel:
     return LineModel(values[:-4].reshape(-1, 2), values[-4:].reshape(2, 2))
 
 
-def train_line_model(docs: DataFrame, labels: DataFrame, most: int = TRAINING_DOCUMENTS, text: str = "text") -> LineModel:
-    """Model from at most `most` labelled documents, chosen by a hash of their id.
+def train_line_model(docs: DataFrame, labels: DataFrame, most: int = TRAINING_DOCUMENTS, text: str = "text",
+                     most_lines: int = TRAINING_LINES) -> LineModel:
+    """Model from at most `most` labelled documents, chosen by a hash of their id, and
+    the first `most_lines` lines of each. If ids repeat, `most` rows are chosen by a
+    hash of id and text, so the sample fits in memory whatever the documents are.
     `labels` has `doc_id` and `quality` (1 good, 0 bad). Only line features reach
     the Spark driver. Without labels of both kinds every line counts as content."""
     chosen = (
@@ -124,8 +128,9 @@ def train_line_model(docs: DataFrame, labels: DataFrame, most: int = TRAINING_DO
         .orderBy(F.xxhash64("doc_id"), "doc_id").limit(most))
     features = per_text("rows array<array<float>>", lambda t: (line_features(t),))
     rows = (
-        docs.select("doc_id", F.col(text).alias("text")).join(F.broadcast(chosen), "doc_id")
-        .select("quality", features("text")["rows"].alias("rows")).collect())
+        docs.select("doc_id", F.substring_index(text, "\n", most_lines).alias("text")).join(F.broadcast(chosen), "doc_id")
+        .select("quality", features("text")["rows"].alias("rows"), F.xxhash64("doc_id", "text").alias("key"))
+        .orderBy("key").limit(most).collect())
     return fit([r["rows"] for r in rows], [r["quality"] for r in rows])
 
 

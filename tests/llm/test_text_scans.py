@@ -170,6 +170,15 @@ def test_quality_measures(spark, small_tables):
     assert sum(agree) > 0.95 * len(agree)
 
 
+def test_quality_training_sample_is_bounded(spark, monkeypatch):
+    """Repeated ids and a text of many lines, made up for the test."""
+    monkeypatch.setattr(quality, "fit", lambda documents, good: [len(rows) for rows in documents])
+    docs = spark.createDataFrame([(1, f"{i} a\nb\nc") for i in range(50)] + [(2, "d\n" * 5000)], "doc_id long, text string")
+    labels = spark.createDataFrame([(1, 1), (2, 0)], "doc_id long, quality int")
+    assert quality.train_line_model(docs, labels, most=10, most_lines=2) == [2] * 10
+    assert sorted(quality.train_line_model(docs, labels)) == [3] * 50 + [quality.TRAINING_LINES]
+
+
 def test_viterbi_finds_the_likeliest_labels():
     """Against all label sequences of short invented feature rows."""
     import itertools
