@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadplan.llm import decontaminate, licences, mixing, pii, quality, sharding, simhash, tokens, toxicity, urls
+from roadplan.llm import decontaminate, divergence, filter_audit, licences, mixing, pieces, pii, quality, sharding, simhash, tokens, toxicity, urls
 from roadplan.session import materialise
 from roadplan.sources.tables import read_table
 
@@ -142,3 +142,30 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     return simhash.near_duplicate_groups(docs, SHINGLE_WORDS, LINKED_BITS).select(
         "doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def piece_round_trip(spark: SparkSession, data_dir: str, vocabulary: str | None = None) -> DataFrame:
+    """Number and digest of every document's pieces, and a digest of the text that
+    they decode to."""
+    path = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    encoded = pieces.with_piece_ids(docs, path).drop("text")
+    return pieces.with_decoded_text(encoded, path).select(
+        "doc_id", F.size("piece_ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join("piece_ids", ","), 256).alias("ids_sha256"),
+        F.sha2("decoded_text", 256).alias("decoded_sha256"))
+
+
+def source_term_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the words of every source lie from those of the other sources of its
+    language, and the terms that set it apart."""
+    return divergence.source_divergence(read_table(spark, data_dir, "documents"))
+
+
+def filter_order_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five document filters remove from every source in every order, and how many
+    good and toxic documents go with it."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "source")
+    labels = read_table(spark, data_dir, "labels").groupBy("doc_id").agg(
+        F.max(F.col("quality") == 1).alias("good"), F.max(F.col("toxic") == 1).alias("toxic"))
+    return filter_audit.filter_interactions(filter_audit.with_failures(docs).join(labels, "doc_id", "left"))
