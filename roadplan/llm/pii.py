@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 NEAR = 40  # characters before and after a span that count as its context
 CONTEXT_BONUS = 0.2
+SUMMED_AT_ONCE = 128
 
 
 class Kind(NamedTuple):
@@ -57,6 +58,8 @@ IBAN_LENGTHS = {
 _IBAN = "|".join(
     f"(?:{codes.replace(' ', '|')})[0-9]{{2}}(?: ?[A-Z0-9]){{{n - 4}}}" for n, codes in IBAN_LENGTHS.items())
 
+_YEAR, _MONTH, _DAY = "(?:19|20)[0-9]{2}", "(?:0?[1-9]|1[0-2])", "(?:0?[1-9]|[12][0-9]|3[01])"
+
 _BYTE = "0*(25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 
 KINDS = [
@@ -69,18 +72,40 @@ KINDS = [
          lambda m: F.length(_digits(m)).between(10, 15), 0.6, "phone|call|tel|mobile|fax"),
     Kind("iban", rf"(?<![A-Za-z0-9])(?=[A-Z]{{2}}[0-9]{{2}})(?=({_IBAN})(?![A-Za-z0-9]))[A-Z]{{2}}",
          _is_iban, 0.8, "iban|account|bank|transfer", least=0.5, head=2),
+    # Most dates are no one's birthday: only those next to a word for it count.
+    Kind("birth", rf"(?<![0-9./-])(?:{_YEAR}-{_MONTH}-{_DAY}|{_DAY}([./]){_MONTH}\1{_YEAR}|{_MONTH}/{_DAY}/{_YEAR})(?![0-9/-])",
+         lambda m: F.lit(True), 0.4, r"\bborn\b|birth|\bdob\b", least=0.5),
 ]
 
 
+def _let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """`body` of a value that is computed once, not at every use inside a lambda."""
+    return F.element_at(F.transform(F.array(value), body), 1)
+
+
+def running_sums(numbers: Column) -> Column:
+    """Sums of the first 0, 1, 2, ... of an array's numbers. A list that grows by one is
+    copied each time, so short runs are summed first, then the runs' totals."""
+    def grown(part: Column) -> Column:
+        return F.aggregate(part, F.array(F.lit(0)), lambda a, n: F.array_append(a, F.element_at(a, -1) + n))
+
+    def joined(runs: Column) -> Column:
+        totals = grown(F.transform(F.slice(runs, F.lit(1), F.size(runs) - 1), lambda r: F.element_at(r, -1)))
+        # The last sum of a run is the first one of the next.
+        return F.flatten(F.zip_with(runs, totals, lambda r, before: F.transform(
+            F.slice(r, 1, SUMMED_AT_ONCE), lambda n: n + before)))
+
+    starts = F.sequence(F.lit(1), F.size(numbers) + 1, F.lit(SUMMED_AT_ONCE))
+    return _let(numbers, lambda all_: _let(F.transform(starts, lambda i: grown(F.slice(all_, i, SUMMED_AT_ONCE))), joined))
+
+
 def _spans(found: Column, gaps: Column, order: int, kind: Kind) -> Column:
     """Confirmed spans of one kind. `gaps` are the pieces of the text around the
     matches `found`; the lengths of both give each match's place."""
     def taken(m: Column) -> Column:
         return F.lit(kind.head) if kind.head else F.length(m)
 
-    ends = F.aggregate(
-        F.arrays_zip(found.alias("m"), gaps.alias("gap")), F.array(F.lit(0)),
-        lambda a, x: F.array_append(a, F.element_at(a, -1) + F.length(x["gap"]) + F.coalesce(taken(x["m"]), F.lit(0))))
+    ends = running_sums(F.zip_with(found, gaps, lambda m, gap: F.length(gap) + F.coalesce(taken(m), F.lit(0))))
 
     def span(m: Column, i: Column) -> Column:
         behind = F.substr(gaps[i + 1], F.length(m) - taken(m) + 1, F.lit(NEAR))
