@@ -1,10 +1,10 @@
 """Toxicity scores from character n-grams.
 
-A word is the mean of its n-grams' vectors, a text the mean of its most telling
-words, and a linear softmax tells whether a text is toxic; vectors and softmax are
-trained together. Unseen spellings of an insult share most n-grams with known
-ones. Only a few distinct words count, the worst of the whole text, so insults in
-a long text are not diluted and one odd word repeated does not add up."""
+A word is the mean of its n-grams' vectors, a text the mean of all its words, and a
+linear softmax tells whether a text is toxic; vectors and softmax are trained
+together. Unseen spellings of an insult share most n-grams with known ones. Only
+n-grams that clearly favour toxic documents get a vector, so neutral words add
+nothing, however many there are, and a long text is judged like a short one."""
 
 from __future__ import annotations
 
@@ -19,14 +19,14 @@ from pyspark.sql import functions as F
 from roadplan.llm.text import per_text, with_fields, words
 
 TRAINING_DOCUMENTS = 4000  # labelled documents a model is fitted on, at most
-TRAINING_BYTES = 20_000  # longer documents are left out of the fit, not cut
+TRAINING_BYTES = 16_000_000  # of text they have together, at most
 BUCKETS = 1 << 17  # of n-gram vectors
-LENGTHS = (4, 6, 8)  # of n-grams
+LENGTHS = (4, 5, 6)  # of n-grams
 WIDTH = 4  # of a vector
-TELLING = 4  # distinct words that a text is judged by
-ROUNDS = 18
-RATE = 0.03  # of a step
-PRIOR = 15
+CLEARLY = 3.0  # standard errors by which an n-gram must favour toxic documents
+SHARPNESS = 50.0  # of the softmax at the start: a few words in a hundred decide
+ROUNDS = 60
+RATE = 0.05  # of a step
 REMEMBERED_WORDS = 800_000  # scores a Python worker keeps, about 120 MB
 
 
@@ -57,66 +57,64 @@ class ToxicityModel(dict):
 
     def score(self, text: bytes) -> float:
         """Probability that the text is toxic."""
-        found = set(words(text))
-        worst = np.fromiter(map(self.__getitem__, found), float, len(found))
-        if len(worst) > TELLING:
-            worst = np.partition(worst, -TELLING)[-TELLING:]
-        mean = worst.mean() if found else 0.0
+        found = words(text)
+        mean = sum(map(self.__getitem__, found)) / len(found) if found else 0.0
         return float(1 / (1 + np.exp(-np.clip(mean + self.bias, -30, 30))))
 
 
 def fit(texts: list[bytes], toxic: list[int]) -> ToxicityModel:
-    """Fits n-gram vectors and softmax together on the words of every document that
-    look worst so far, in clean documents too. Vectors start from how much more
-    often toxic documents have the n-gram. Words of a single document are left out:
-    most are chance."""
-    labelled = [(sorted(set(words(t))), y) for t, y in zip(texts, toxic)]
-    met = Counter(chain.from_iterable(w for w, _ in labelled))
-    labelled = [(kept, y) for found, y in labelled if (kept := [w for w in found if met[w] > 1])]
+    """Fits n-gram vectors and softmax together, by gradient descent on the log loss of
+    the documents; both labels weigh the same. Vectors start from how much more often
+    toxic documents have the n-gram."""
+    labelled = [(c, y) for t, y in zip(texts, toxic) if (c := Counter(words(t)))]
     y = np.array([label for _, label in labelled], int)
     if len(set(y.tolist())) < 2:
         return ToxicityModel(np.zeros(BUCKETS, np.float32), -3.0)
     number: dict[bytes, int] = {}
-    documents = [np.array([number.setdefault(w, len(number)) for w in found]) for found, _ in labelled]
-    grams = [np.unique(ngrams(w)) for w in number]
-    sizes = np.array([len(g) for g in grams])
-    flat = np.concatenate(grams)
-    word_starts = np.cumsum(sizes) - sizes
-    # The same pairs of word and n-gram by n-gram, to sum slopes without a loop.
-    by_gram = np.argsort(flat, kind="stable")
-    used, gram_starts, local = np.unique(flat, return_index=True, return_inverse=True)
-    gram_starts = np.searchsorted(flat[by_gram], used)
-    word_of = np.repeat(np.arange(len(sizes)), sizes)[by_gram]
-
-    # Rare n-grams start near the average, as if seen `PRIOR` times elsewhere.
-    having = np.repeat(PRIOR * np.bincount(y)[:, None] / len(y), BUCKETS, axis=1)
-    for document, label in zip(documents, y):
-        having[label, np.unique(np.concatenate([grams[w] for w in document]))] += 1
-    odds = np.log(having[1] / np.bincount(y)[1]) - np.log(having[0] / np.bincount(y)[0])
+    document = np.repeat(np.arange(len(y)), [len(c) for c, _ in labelled])
+    word = np.fromiter((number.setdefault(w, len(number)) for c, _ in labelled for w in c), np.int64, len(document))
+    share = np.fromiter(chain.from_iterable(c.values() for c, _ in labelled), float, len(document))
+    share /= np.bincount(document, share)[document]
+
+    grams = [ngrams(w) for w in number]
+    sizes = np.array([*map(len, grams)])
+    gram, of = np.fromiter(chain.from_iterable(grams), np.int64, sizes.sum()), np.repeat(np.arange(len(sizes)), sizes)
+    having = np.zeros((2, BUCKETS))
+    starts = np.cumsum(sizes) - sizes
+    for i, (c, label) in enumerate(labelled):
+        there = word[document.searchsorted(i):document.searchsorted(i, "right")]
+        having[label, np.concatenate([gram[starts[w]:starts[w] + sizes[w]] for w in there.tolist()])] += 1
+    n = np.bincount(y)
+    odds = np.log((having[1] + 0.5) / (n[1] + 1)) - np.log((having[0] + 0.5) / (n[0] + 1))
+    telling = odds > CLEARLY * np.sqrt(1 / (having[1] + 0.5) + 1 / (having[0] + 0.5))
+
+    # From here on only telling n-grams, and the words and documents' parts that have them.
+    kept = telling[gram]
+    used, gram = np.unique(gram[kept], return_inverse=True)
+    of = of[kept]
+    some = np.isin(word, of)
+    document, word, share = document[some], word[some], share[some]
     random = np.random.default_rng(0)
     vectors = random.normal(0, 0.1, (len(used), WIDTH))
     vectors[:, 0] = odds[used]
     softmax = random.normal(0, 0.1, (WIDTH, 2))
-    softmax[0] = -1, 1
+    softmax[0] = -SHARPNESS, SHARPNESS
     values = [vectors, softmax, np.array([1.0, -1.0])]
 
-    width = np.array([min(TELLING, len(d)) for d in documents])
-    at = np.cumsum(width) - width
-    owner = np.repeat(np.arange(len(y)), width)
-    weight = (len(y) / 2 / np.bincount(y))[y] / len(y)
+    def summed(index: np.ndarray, rows: np.ndarray, size: int) -> np.ndarray:
+        return np.stack([np.bincount(index, column, size) for column in rows.T], axis=1)
+
+    weight = (len(y) / 2 / n)[y] / len(y)
     means, squares = [np.zeros_like(v) for v in values], [np.zeros_like(v) for v in values]
     for turn in range(1, ROUNDS + 1):
         vectors, softmax, bias = values
-        word_vectors = np.add.reduceat(vectors[local], word_starts) / sizes[:, None]
-        toxic_words = word_vectors @ (softmax[:, 1] - softmax[:, 0])
-        inside = np.concatenate([d[np.argpartition(toxic_words[d], -w)[-w:]] for d, w in zip(documents, width)])
-        bags = np.add.reduceat(word_vectors[inside], at) / width[:, None]
+        word_vectors = summed(of, vectors[gram], len(sizes)) / sizes[:, None]
+        bags = summed(document, word_vectors[word] * share[:, None], len(y))
         logits = bags @ softmax + bias
         chance = np.exp(logits - np.logaddexp.reduce(logits, axis=1)[:, None])
         error = (chance - np.eye(2)[y]) * weight[:, None]
-        to_words = (error @ softmax.T / width[:, None])[owner]
-        by_word = np.stack([np.bincount(inside, column, len(sizes)) for column in to_words.T], axis=1) / sizes[:, None]
-        slopes = [np.add.reduceat(by_word[word_of], gram_starts), bags.T @ error, error.sum(axis=0)]
+        to_words = summed(word, (error @ softmax.T)[document] * share[:, None], len(sizes)) / sizes[:, None]
+        slopes = [summed(gram, to_words[of], len(used)), bags.T @ error, error.sum(axis=0)]
         for i, slope in enumerate(slopes):
             means[i] = 0.9 * means[i] + 0.1 * slope
             squares[i] = 0.99 * squares[i] + 0.01 * slope**2
@@ -127,21 +125,30 @@ def fit(texts: list[bytes], toxic: list[int]) -> ToxicityModel:
     return ToxicityModel(weights, float(bias[1] - bias[0]))
 
 
-def train_toxicity_model(docs: DataFrame, labels: DataFrame, most: int = TRAINING_DOCUMENTS, text: str = "text") -> ToxicityModel:
-    """Model from at most `most` documents of `labels` (`doc_id`, `toxic` 0 or 1), chosen
-    by a hash of their id, without those longer than `TRAINING_BYTES`. Without
-    labels of both kinds every text scores low."""
+def train_toxicity_model(docs: DataFrame, labels: DataFrame, most: int = TRAINING_DOCUMENTS, text: str = "text",
+                         most_bytes: int = TRAINING_BYTES) -> ToxicityModel:
+    """Model from different documents of `labels` (`doc_id`, `toxic` 0 or 1) in the order
+    of a hash, at most `most` with `most_bytes` of whole text in all; a text that no
+    longer fits is passed over. Without labels of both kinds every text scores low."""
     chosen = (
         labels.filter("toxic in (0, 1) and doc_id is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
         .orderBy(F.xxhash64("doc_id"), "doc_id").limit(most))
     rows = (
-        docs.select("doc_id", F.col(text).cast("binary").alias("text")).filter(F.length("text") <= TRAINING_BYTES)
-        .join(F.broadcast(chosen), "doc_id").select("text", "toxic").orderBy("doc_id", "text").limit(most).collect())
-    return fit([bytes(r["text"]) for r in rows], [r["toxic"] for r in rows])
+        docs.select("doc_id", F.col(text).cast("binary").alias("text")).filter("text is not null")
+        .join(F.broadcast(chosen), "doc_id").select("text", "toxic", F.xxhash64("doc_id", "text").alias("key")))
+    fitting, size = [], 0
+    for r in rows.groupBy("key").agg(F.max(F.length("text")).alias("size")).orderBy("key").limit(most).collect():
+        if size + r["size"] <= most_bytes:
+            size += r["size"]
+            fitting.append((r["key"],))
+    keys = docs.sparkSession.createDataFrame(fitting, "key long")
+    sample = rows.join(F.broadcast(keys), "key").groupBy("key").agg(F.first("text").alias("text"), F.first("toxic").alias("toxic"))
+    sample = sample.orderBy("key").collect()
+    return fit([bytes(r["text"]) for r in sample], [r["toxic"] for r in sample])
 
 
 def with_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text") -> DataFrame:
     """`docs` with `toxicity`, 0 to 1, of the whole text. Texts without words, null ones
-    too, get the score of a text of neutral words."""
+    too, get the score of neutral words."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
     return with_fields(docs, per_text("toxicity double", lambda t: (shared.value.score(t),))(text))

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import os
+import random
 import re
 from hashlib import sha256
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -144,6 +146,22 @@ def test_account_numbers_end_where_their_country_says(spark):
         assert all(r["text"][s["start"]:s["end"]] == s["value"] for s in r["personal_data"])
 
 
+def test_personal_data_in_long_tables_of_numbers(spark):
+    """Addresses and phone numbers made up for the test, more than are summed at once."""
+    rows = [" ".join(f"10.0.{i % 300}.7 +49 30 {i:07}" for i in range(n)) for n in (1, 63, 64, 65, 128, 20_000)]
+    found = pii.with_personal_data(spark.createDataFrame(list(enumerate(rows)), "doc_id int, text string")).collect()
+    assert {r["doc_id"]: [tuple(s)[:4] for s in r["personal_data"]] for r in found} == {i: base_spans(t) for i, t in enumerate(rows)}
+
+
+def test_dates_count_next_to_a_word_for_birth(spark):
+    """Dates made up for the test."""
+    rows = {"born on 1987-03-09.": ["1987-03-09"], "released on 1987-03-09.": [], "DOB 3/9/1987, since 1.2.2020": ["3/9/1987"],
+            "date of birth: 31.12.1999": ["31.12.1999"], "born 31.13.1999 or 1-1987-03-09": []}
+    docs = spark.createDataFrame([(t,) for t in rows], "text string")
+    for r in pii.with_personal_data(docs, [k for k in pii.KINDS if k.name == "birth"]).collect():
+        assert [s["value"] for s in r["personal_data"]] == rows[r["text"]]
+
+
 def repeated_words(words: list[str], width: int = 8) -> int:
     windows = [tuple(words[i:i + width]) for i in range(len(words) - width + 1)]
     again = {i for i, w in enumerate(windows) if windows.count(w) > 1}
@@ -257,6 +275,23 @@ def test_toxicity_on_held_out_documents(spark, small_tables):
     assert counts.get((0, 1), 0) < 0.03 * counts[0, 0]
 
 
+def test_toxicity_of_joined_and_misspelled_texts():
+    """Insults and neutral words made up for the test."""
+    draw = random.Random(5)
+    neutral = ["".join(draw.choices("abcdefghij", k=6)) for _ in range(300)]
+
+    def text(n, *more):
+        return " ".join(draw.sample([*draw.choices(neutral, k=n), *more], n + len(more))).encode()
+
+    clean, toxic = [text(60) for _ in range(300)], [text(60, *draw.sample(["wretchling", "snotgoblin", "mudbrained"], 2)) for _ in range(60)]
+    model = toxicity.fit(clean + toxic, [0] * 300 + [1] * 60)
+    assert model.score(text(60, "wretchlingg", "sn0tgoblin")) > 0.5 > model.score(text(60))
+    assert model.score(b" ".join(clean)) < 0.5 < model.score(b" ".join(toxic))
+    mixed = clean[0] + b" snotgoblin"
+    weights = [np.mean([model.weights[g] for g in toxicity.ngrams(w)]) for w in mixed.split()]  # every word counts alike
+    assert model.score(mixed) == pytest.approx(1 / (1 + np.exp(-np.mean(weights) - model.bias)))
+
+
 def test_toxicity_without_labels_is_low(spark, odd_documents):
     none = spark.createDataFrame([], "doc_id long, toxic int")
     scored = toxicity.with_toxicity(odd_documents, toxicity.train_toxicity_model(odd_documents, none))
