@@ -10,7 +10,8 @@ from __future__ import annotations
 
 import codecs
 import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -19,11 +20,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SPACE = "▁"  # how pieces write a space
-REMEMBERED_WORDS = 600_000  # that a Python worker keeps, about 120 MB
+REMEMBERED_WORDS = 300_000  # that a Python worker keeps, about 80 MB
 REMEMBERED_LENGTH = 40
-WORDS_AT_ONCE = 1 << 16
+CHARACTERS_AT_ONCE = 1 << 20
 
 _BITS = 21  # of a symbol: a piece, or a character beyond the pieces
+_SLOT_BITS = 20  # of the tables in which pairs are looked up
 _LIFELESS = np.int64(1) << 40  # rank of neighbours that no piece joins
 _BRIDGE = _LIFELESS - 1  # rank of neighbours that only a longer piece joins
 
@@ -40,7 +42,6 @@ class Pieces(dict):
 
     def __init__(self, model: bytes):
         super().__init__()
-        self.model = model
         library = sentencepiece.SentencePieceProcessor(model_proto=model)
         size = library.vocab_size()
         names = [library.id_to_piece(i) for i in range(size)]
@@ -54,6 +55,7 @@ class Pieces(dict):
 
         # What a piece stands for in a text, and what comes back for special ones. The
         # space of a piece in front of all others is none of the text.
+        self.table = None  # `texts` for Arrow, made where it is used
         self.spaced = {i for p, i in joined.items() if p[0] == SPACE}
         self.texts = [p.replace(SPACE, " ").encode() for p in names]
         for b, i in enumerate(self.bytes.tolist()):
@@ -66,7 +68,7 @@ class Pieces(dict):
 
         # Symbols are pieces; characters that are none follow by code point.
         self.size = size
-        self.characters = np.arange(size, size + 0x110000)
+        self.characters = np.arange(size, size + 0x110000, dtype=np.int32)
         for p, i in joined.items():
             if len(p) == 1:
                 self.characters[ord(p)] = i
@@ -83,33 +85,49 @@ class Pieces(dict):
         self.pairs = np.array(sorted(best), np.int64)
         self.ranks = np.array([best[p][0] for p in self.pairs.tolist()], np.int64)
         self.made = np.array([best[p][1] for p in self.pairs.tolist()], np.int64)
+        self.slots, left = [], np.arange(len(self.pairs))
+        while len(left):  # pairs whose slot is taken go to the next table
+            slot = self._slot(self.pairs[left], len(self.slots))
+            table = np.full(1 << _SLOT_BITS, -1, np.int32)
+            table[slot] = left
+            self.slots.append(table)
+            left = left[table[slot] != left]
 
         # Spaces in a row merge from the left into their longest piece. Where it comes out
         # whole whatever follows, long rows are cut into such pieces.
         most = max((len(p) for p in joined if not p.strip(SPACE)), default=0)
+        self.cut = re.compile(f"[^{SPACE}](?={SPACE})")
         self.word = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
         if most > 1:
             rows = [self.encoded([SPACE * n])[0] for n in range(1, 2 * most + 1)]
             if all(rows[most + n - 1] == rows[most - 1] + rows[n - 1] for n in range(1, most + 1)):
                 self.word = re.compile(f"{SPACE}{{{most}}}(?={SPACE})|{SPACE}*[^{SPACE}]+|{SPACE}+")
 
-    def __reduce__(self):  # travels as the vocabulary's file
-        return Pieces, (self.model,)
+    def __reduce__(self):  # travels without the words it remembers
+        return dict.__new__, (Pieces,), self.__dict__
 
     def _rank(self, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Ranks of pairs of symbols, and what they merge into."""
         pair = left << _BITS | right
-        place = np.minimum(np.searchsorted(self.pairs, pair), len(self.pairs) - 1)
-        known = self.pairs[place] == pair
+        place = self.slots[0][self._slot(pair, 0)]
+        for turn, table in enumerate(self.slots[1:], 1):
+            other = np.flatnonzero((place >= 0) & (self.pairs[place] != pair))
+            place[other] = table[self._slot(pair[other], turn)]
+        known = (place >= 0) & (self.pairs[place] == pair)
         return np.where(known, self.ranks[place], _LIFELESS), self.made[place]
 
+    @staticmethod
+    def _slot(pair: np.ndarray, turn: int) -> np.ndarray:
+        mixed = pair.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15 + 2 * turn * 0x5851F42D4C957F2D & 2**64 - 1)
+        return (mixed >> np.uint64(64 - _SLOT_BITS)).astype(np.int64)
+
     def encoded(self, words: list[str]) -> list[bytes]:
         """Ids of every word's pieces, for words cut at `self.word`."""
         if not words:
             return []
         codes = np.frombuffer("\0".join([*words, ""]).encode("utf-32-le", "surrogatepass"), np.uint32)
         ends = np.cumsum([len(w) + 1 for w in words]) - 1
-        symbols = self.characters[codes]
+        symbols = self.characters[codes].astype(np.int64)
         symbols[ends] = (1 << _BITS) - 1  # joins nothing
         done = symbols.copy()  # pieces at the places where they start, -1 elsewhere
         places = np.arange(len(symbols))
@@ -132,7 +150,9 @@ class Pieces(dict):
             due = np.flatnonzero(rank == np.repeat(least, length))
             segment = np.searchsorted(starts, due, "right") - 1
             if len(due) > len(starts):
-                due = self._at_once(symbols, rank, made, due, segment)
+                several = np.bincount(segment)[segment] > 1
+                chosen = self._at_once(symbols, rank, made, due[several], segment[several])
+                due = np.sort(np.concatenate([due[~several], chosen]))
             symbols[due] = made[due]
             rank[due] = rank[due + 1]  # the last pair of a segment joins nothing
             done[places[due + 1]] = -1
@@ -166,35 +186,70 @@ class Pieces(dict):
         there = done >= 0
         upto = np.append(0, np.cumsum(there)[ends])
         ids = done[there]
+        beyond = np.flatnonzero(ids >= self.size)
+        if len(beyond):  # characters without a piece are spelt in bytes
+            spelt = [chr(c).encode("utf-8", "replace") for c in (ids[beyond] - self.size).tolist()]
+            length = np.ones(len(ids), np.int64)
+            length[beyond] = [*map(len, spelt)]
+            ends = np.append(0, np.cumsum(length))
+            of_bytes = np.repeat(ids >= self.size, length)
+            ids = np.repeat(ids, length)
+            ids[of_bytes] = self.bytes[np.frombuffer(b"".join(spelt), np.uint8)]
+            upto = ends[upto]
         flat = ids.astype(np.int32).tobytes()
-        out = [flat[4 * a:4 * b] for a, b in zip(upto[:-1].tolist(), upto[1:].tolist())]
-        # Characters without a piece are spelt in bytes.
-        for word in np.unique(np.searchsorted(upto, np.flatnonzero(ids >= self.size), "right") - 1).tolist():
-            out[word] = b"".join(
-                (self.bytes[list(chr(i - self.size).encode("utf-8", "replace"))] if i >= self.size else np.int32(i)).tobytes()
-                for i in ids[upto[word]:upto[word + 1]].tolist())
-        return out
-
-    def encode(self, texts: Iterable[str]) -> list[bytes]:
-        """Ids of every text's pieces."""
-        cut = [self.word.findall(SPACE + t.replace(" ", SPACE)) if t else [] for t in texts]
+        return [flat[a:b] for a, b in pairwise((4 * upto).tolist())]
+
+    def _parts(self, text: str) -> Iterator[str]:
+        """A text with its spaces marked, long ones cut before a space after a word."""
+        marked = SPACE + text.replace(" ", SPACE)
+        start = 0
+        while len(marked) - start > CHARACTERS_AT_ONCE:
+            cut = self.cut.search(marked, start + CHARACTERS_AT_ONCE)
+            if not cut:
+                break
+            yield marked[start:cut.end()]
+            start = cut.end()
+        yield marked[start:]
+
+    def encode(self, texts: Iterable[str]) -> Iterator[tuple[int, bytes]]:
+        """Numbers of the texts with ids of their pieces, for a long text part by part."""
+        waiting, size = [], 0
+        for number, text in enumerate(texts):
+            for part in self._parts(text) if text else [""]:
+                waiting.append((number, part))
+                size += len(part)
+                if size > CHARACTERS_AT_ONCE:
+                    yield from self._encode(waiting)
+                    waiting, size = [], 0
+        yield from self._encode(waiting)
+
+    def _encode(self, parts: list[tuple[int, str]]) -> Iterator[tuple[int, bytes]]:
+        cut = [self.word.findall(part) for _, part in parts]
         if len(self) > REMEMBERED_WORDS:
             self.clear()
         new = [w for w in set().union(*cut) if w not in self]
-        for i in range(0, len(new), WORDS_AT_ONCE):
-            some = new[i:i + WORDS_AT_ONCE]
-            self.update(zip(some, self.encoded(some)))
-        out = [b"".join(map(self.__getitem__, words)) for words in cut]
+        self.update(zip(new, self.encoded(new)))
+        for (number, _), words in zip(parts, cut):
+            yield number, b"".join(map(self.__getitem__, words))
         for word in new:
             if len(word) > REMEMBERED_LENGTH:
                 del self[word]
-        return out
 
-    def decode(self, ids: list[int]) -> str:
-        """The text that pieces stand for; broken characters come back as U+FFFD."""
-        text = b"".join(map(self.texts.__getitem__, ids))
-        first = next((i for i in ids if self.texts[i]), -1)
-        return text.decode("utf-8", "each-byte")[first in self.spaced:]
+    def decode(self, ids: np.ndarray, ends: np.ndarray) -> Iterator[str]:
+        """The texts that lists of pieces stand for, the lists one after another in `ids`
+        and ended before `ends`. Broken characters come back as U+FFFD."""
+        if self.table is None:
+            self.table = pa.array(self.texts, pa.large_binary())
+        joined = self.table.take(pa.array(ids))
+        upto = np.append(0, np.frombuffer(joined.buffers()[1], np.int64)[1:len(ids) + 1])
+        text = memoryview(joined.buffers()[2] or b"")
+        visible = np.append(np.flatnonzero(np.diff(upto)), len(ids))
+        start = 0
+        for end in ends.tolist():
+            first = visible[np.searchsorted(visible, start)]
+            spaced = int(first < end and int(ids[first]) in self.spaced)
+            yield str(text[upto[start]:upto[end]], "utf-8", "each-byte")[spaced:]
+            start = end
 
 
 def _shared(df: DataFrame, vocabulary: str):
@@ -210,9 +265,12 @@ def with_piece_ids(docs: DataFrame, vocabulary: str, text: str = "text") -> Data
 
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
-        found = pieces.value.encode((t or b"").decode("utf-8", "replace") for t in texts.to_pylist())
-        offsets = np.cumsum([0, *map(len, found)]) // 4
-        ids = pa.Array.from_buffers(pa.int32(), int(offsets[-1]), [None, pa.py_buffer(b"".join(found))])
+        ids, sizes = bytearray(), np.zeros(len(texts) + 1, np.int64)
+        for number, found in pieces.value.encode((t.as_py() or b"").decode("utf-8", "replace") for t in texts):
+            ids += found
+            sizes[number + 1] += len(found) // 4
+        offsets = np.cumsum(sizes)
+        ids = pa.Array.from_buffers(pa.int32(), int(offsets[-1]), [None, pa.py_buffer(ids)])
         return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), ids)
 
     return docs.withColumn("piece_ids", encode(F.col(text).cast("binary")))
@@ -225,6 +283,7 @@ def with_decoded_text(docs: DataFrame, vocabulary: str, ids: str = "piece_ids")
 
     @F.arrow_udf("string")
     def decode(lists: pa.Array) -> pa.Array:
-        return pa.array([pieces.value.decode(i or []) for i in lists.to_pylist()], pa.string())
+        ends = np.cumsum(lists.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))
+        return pa.array(pieces.value.decode(lists.flatten().to_numpy(zero_copy_only=False), ends), pa.string())
 
     return docs.withColumn("decoded_text", decode(F.col(ids)))

@@ -27,7 +27,7 @@ def own():
 
 
 def encode(own, text: str) -> list[int]:
-    return np.frombuffer(own.encode([text])[0], np.int32).tolist()
+    return np.frombuffer(b"".join(ids for _, ids in own.encode([text])), np.int32).tolist()
 
 
 def test_random_texts(own, library):
@@ -45,12 +45,19 @@ def test_long_words(own, library, text):
     assert encode(own, text) == library.encode(text)
 
 
+def test_long_texts_are_cut_between_words(own, library, monkeypatch):
+    monkeypatch.setattr(pieces, "CHARACTERS_AT_ONCE", 7)
+    text = "a  long text,   cut" + " " * 40 + "now and then " * 30
+    assert encode(own, text) == library.encode(text)
+
+
 def test_random_pieces_decode_alike(own, library):
-    """Also broken characters, controls and unknown pieces."""
+    """Also broken characters, controls, unknown pieces and empty lists."""
     draw = random.Random(3)
-    for _ in range(2000):
-        ids = [draw.randrange(300 if draw.random() < 0.5 else 32_000) for _ in range(draw.randrange(8))]
-        assert own.decode(ids) == library.decode(ids)
+    lists = [[draw.randrange(300 if draw.random() < 0.5 else 32_000) for _ in range(draw.randrange(8))] for _ in range(3000)]
+    lists += [[1, 2], [1, 35], [2, 272, 3], []]
+    got = own.decode(np.array([i for ids in lists for i in ids]), np.cumsum([*map(len, lists)]))
+    assert list(got) == [library.decode(ids) for ids in lists]
 
 
 def test_documents_and_odd_rows(spark, small_tables, odd_documents, library):
@@ -67,3 +74,5 @@ def test_documents_and_odd_rows(spark, small_tables, odd_documents, library):
     assert back.columns == [*named.columns, "decoded_text"]
     assert all(r["decoded_text"] == (r["text"] or "") and r["piece_ids"] == library.encode(r["text"] or "") for r in back.collect())
     assert pieces.with_piece_ids(odd_documents.limit(0), MODEL).count() == 0
+    lists = spark.createDataFrame([(None,), ([],), ([272],)], "piece_ids array<int>")
+    assert [r["decoded_text"] for r in pieces.with_decoded_text(lists, MODEL).collect()] == ["", "", library.decode([272])]
