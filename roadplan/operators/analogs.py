@@ -14,6 +14,11 @@ its loss bounds how far away it lies; so each allowed set of differing
 categories is an equi-join on the others and on a distance grid. A query with k
 candidates above the threshold is final. The more incidents there are, the closer
 the best ones lie and the earlier a query leaves the search.
+
+Where distance plays no part, because a query lacks coordinates or a candidate is far
+away, similarity depends on the categories and the hour alone. Of every such class
+the k latest earlier candidates are enough, and they are looked up by their
+place in the class' timeline instead of being compared.
 """
 
 from __future__ import annotations
@@ -27,6 +32,7 @@ from pyspark.sql import functions as F
 
 from roadplan.config import DEFAULT, PlanConfig
 from roadplan.functions.geo import haversine_km
+from roadplan.operators.numbering import number_within_groups
 from roadplan.operators.proximity import ProximitySpec, _band, _lon_cells, _lon_index
 from roadplan.session import checkpoint_dir, materialise
 
@@ -34,13 +40,25 @@ MAX_SIM = 10.5
 LOCATION = 2.5  # lost by a candidate far away or without coordinates
 CATEGORIES = {"event_cause": 3.0, "closure": 1.0, "corridor_key": 1.5, "dow": 1.0}  # lost where they differ
 THRESHOLDS = (9.5, 8.2, 7.0, 5.0, 3.5)
+SAME_HOUR = 1.5
+
+
+def _far_km() -> float:
+    """Distance from which the location term no longer changes a similarity that is
+    rounded to 9 decimals, whatever the hour."""
+    parts = [SAME_HOUR * math.exp(-e**2 / 32) * 1e9 % 1 for e in range(13)]
+    room = min(abs(part - 0.5) for part in parts) / 2 * 1e-9
+    return math.sqrt(-8 * math.log(room / LOCATION))
+
+
+FAR_KM = _far_km()
 
 ANALOG_COLUMNS = ["row_key", "estimate", "spread", "support", "analog_ids"]
 
 
 def differing_categories(threshold: float) -> list[tuple[tuple[str, ...], float | None]]:
     """Sets of categories in which a candidate above `threshold` may differ from the
-    query, each with the greatest distance in km (None: anywhere)."""
+    query, each with the greatest distance in km (None: any at which distance counts)."""
     out = []
     for n in range(len(CATEGORIES) + 1):
         for differing in combinations(CATEGORIES, n):
@@ -81,9 +99,14 @@ def _same(a: str) -> Column:
 
 
 def similarity() -> Column:
-    same = _same
     d = haversine_km(F.col("q_lat"), F.col("q_lon"), F.col("c_lat"), F.col("c_lon"))
-    loc = F.coalesce(2.5 * F.exp(-F.pow(d, 2) / 8), F.lit(0.0))
+    return base_similarity(F.coalesce(2.5 * F.exp(-F.pow(d, 2) / 8), F.lit(0.0)))
+
+
+def base_similarity(loc: Column | None = None) -> Column:
+    """Similarity with a given location term; without one, that of incidents far apart."""
+    same = _same
+    loc = F.lit(0.0) if loc is None else loc
     dh = F.abs(F.col("q_hour") - F.col("c_hour"))
     e = F.least(dh, 24 - dh).cast("double")
     return (
@@ -96,7 +119,9 @@ def similarity() -> Column:
     )
 
 
-def _grid(df: DataFrame, prefix: str, spec: ProximitySpec, probe: bool) -> DataFrame:
+def _grid(df: DataFrame, prefix: str, km: float) -> DataFrame:
+    """`df` with its grid cell; queries once for each cell around them."""
+    spec, probe = ProximitySpec(radius_km=km), prefix == "q_"
     lat, lon = F.col(f"{prefix}lat"), F.col(f"{prefix}lon")
     df = df.filter(lat.isNotNull() & lon.isNotNull())
     if not probe:
@@ -110,35 +135,37 @@ def _grid(df: DataFrame, prefix: str, spec: ProximitySpec, probe: bool) -> DataF
              .drop("n_lon", "dj")
 
 
-def _top_k_pairs(pairs: DataFrame, k: int) -> DataFrame:
+def _top_k_pairs(pairs: DataFrame, k: int, sim: Column | None = None) -> DataFrame:
     """Best k candidates per query (planned as a partial top-k before the
     shuffle and a final one after it)."""
     pairs = pairs.filter(F.col("c_start") < F.col("q_cutoff"))
-    pairs = pairs.withColumn("sim", similarity()).withColumn("sim_r", F.round("sim", 9))
-    w = Window.partitionBy("q_rk").orderBy(F.col("sim_r").desc(), F.col("c_start").desc(), F.col("c_rk").asc())
+    pairs = pairs.withColumn("sim", similarity() if sim is None else sim).withColumn("sim_r", F.round("sim", 9))
     keep = ["q_rk", "q_event_cause", "pos", "c_rk", "c_start", "c_event_cause", "sim", "sim_r"]
     keep += [c for c in pairs.columns if c.startswith("c_x_")]
-    return pairs.withColumn("pos", F.row_number().over(w)).filter(F.col("pos") <= k).select(*keep)
+    return _ranked(pairs, k).select(*keep)
+
+
+def _ranked(pairs: DataFrame, k: int) -> DataFrame:
+    w = Window.partitionBy("q_rk").orderBy(F.col("sim_r").desc(), F.col("c_start").desc(), F.col("c_rk").asc())
+    return pairs.withColumn("pos", F.row_number().over(w)).filter(F.col("pos") <= k)
+
+
+def _shared(prefix: str, differing: tuple[str, ...]) -> Column:
+    """Values in which both sides agree if they differ in `differing` at most."""
+    return F.array(*[F.col(prefix + c).cast("string") for c in CATEGORIES if c not in differing]).cast("array<string>")
 
 
 def _keyed(df: DataFrame, prefix: str, threshold: float) -> DataFrame:
     """`df` once for each set of differing categories, with the values it must share
     with its partners: the other categories and a grid cell."""
-    parts = []
-    for n, (differing, km) in enumerate(differing_categories(threshold)):
-        same = [F.col(prefix + c).cast("string") for c in CATEGORIES if c not in differing]
-        part = df.withColumns({"differing": F.lit(n), "same": F.array(*same).cast("array<string>")})
-        if km is None:
-            part = part.withColumns({"band": F.lit(0).cast("long"), "lon_idx": F.lit(0).cast("long")})
-        else:
-            part = _grid(part, prefix, ProximitySpec(radius_km=km), probe=prefix == "q_").withColumns(
-                {"band": F.col("band").cast("long"), "lon_idx": F.col("lon_idx").cast("long")})
-        parts.append(part)
-    return reduce(DataFrame.unionByName, parts)
+    return reduce(DataFrame.unionByName, [
+        _grid(df.withColumns({"differing": F.lit(n), "same": _shared(prefix, differing)}), prefix, km or FAR_KM)
+        for n, (differing, km) in enumerate(differing_categories(threshold))])
 
 
 def _pairs_above(q: DataFrame, c: DataFrame, threshold: float) -> DataFrame:
-    """Every query with every candidate above `threshold`, once, and some below."""
+    """Every query with every candidate above `threshold` that is not far away, once,
+    and some below."""
     keys = ["differing", "same", "band", "lon_idx"]
     pairs = _keyed(q, "q_", threshold).join(_keyed(c, "c_", threshold), keys)
     differ = F.filter(F.array(*[F.when(~_same(c), F.lit(c)) for c in CATEGORIES]), lambda x: x.isNotNull())
@@ -146,10 +173,61 @@ def _pairs_above(q: DataFrame, c: DataFrame, threshold: float) -> DataFrame:
     return pairs.filter(differ == F.get(sets, F.col("differing"))).drop(*keys)
 
 
-def _pairs_by_hour(q: DataFrame, c: DataFrame) -> DataFrame:
-    """Every query with every candidate, joined hour by hour."""
+def _pairs_around(q: DataFrame, c: DataFrame) -> DataFrame:
+    """Every query with every candidate that is not far away."""
+    return _grid(q, "q_", FAR_KM).join(_grid(c, "c_", FAR_KM), ["band", "lon_idx"]).drop("band", "lon_idx")
+
+
+def _latest_before(q: DataFrame, c: DataFrame, keys: list[str], k: int) -> DataFrame:
+    """Every query with the `k` latest candidates of the same `keys` that start before
+    its cutoff. Both sides are numbered by time within their keys; a query's place
+    among the candidates is its place among all rows less that among the queries."""
+    def numbered(df: DataFrame, out: str) -> DataFrame:
+        return number_within_groups(df, keys, ["at", "is_candidate", F.col("rk").desc()], "rk", out)
+
+    queries = q.select(*keys, F.col("q_cutoff").alias("at"), F.lit(0).alias("is_candidate"), F.col("q_rk").alias("rk"))
+    pool = c.select(*keys, F.col("c_start").alias("at"), F.lit(1).alias("is_candidate"), F.col("c_rk").alias("rk"))
+    place = numbered(queries.unionByName(pool), "of_all").filter("is_candidate = 0").join(
+        numbered(queries, "of_queries").drop("at", "is_candidate"), [*keys, "rk"])
+    wanted = place.select(
+        *keys, F.col("rk").alias("q_rk"), F.explode(F.sequence(F.lit(0), F.lit(k - 1))).alias("back"),
+        (F.col("of_all") - F.col("of_queries")).alias("before")).withColumn("place", F.col("before") - F.col("back"))
+    found = wanted.filter("place > 0").join(numbered(pool, "place").drop("at", "is_candidate"), [*keys, "place"])
+    return found.select("q_rk", F.col("rk").alias("c_rk"))
+
+
+def _best_of_classes(q: DataFrame, c: DataFrame, k: int) -> DataFrame:
+    """Pairs of every query with candidates among which its `k` best are, leaving
+    distance aside.
+
+    The more categories differ, the lower is the similarity: classes that share all
+    come first, and queries with `k` pairs better than all further classes are done."""
+    sets = sorted(
+        (d for n in range(len(CATEGORIES) + 1) for d in combinations(CATEGORIES, n)),
+        key=lambda d: sum(CATEGORIES[x] for x in d))
+    lost = [sum(CATEGORIES[x] for x in d) for d in sets]
     hours = F.explode(F.sequence(F.lit(0), F.lit(23)))
-    return q.withColumn("hour", hours).join(c.withColumn("hour", F.col("c_hour")), "hour").drop("hour")
+    found, start = None, 0
+    for end in (1, sum(x <= LOCATION for x in lost), len(sets)):
+        def classes(df: DataFrame, prefix: str) -> DataFrame:
+            share = F.array(*[F.struct(F.lit(n).alias("differing"), _shared(prefix, sets[n]).alias("same")) for n in range(start, end)])
+            return df.withColumn("share", F.explode(share)).select("*", "share.*").drop("share")
+
+        keys = ["differing", "same", "hour"]
+        asked = materialise(classes(q, "q_").withColumn("hour", hours).select(*keys, "q_cutoff", "q_rk"))
+        pool = classes(c, "c_").withColumn("hour", F.col("c_hour")).join(asked.select(*keys).distinct(), keys, "left_semi")
+        pairs = _latest_before(asked, pool.select(*keys, "c_start", "c_rk"), keys, k).distinct()
+        found = materialise(pairs if found is None else found.unionByName(pairs).distinct())
+        if end == len(sets):
+            return found
+        top = _top_k_pairs(found.join(q, "q_rk").join(c, "c_rk"), k, base_similarity())
+        best_left = MAX_SIM - LOCATION - lost[end]
+        done = top.groupBy("q_rk").agg(F.count(F.lit(1)).alias("n"), F.min("sim_r").alias("kth")).filter(
+            (F.col("n") >= k) & (F.col("kth") > best_left + 1e-8))
+        q = materialise(q.join(done, "q_rk", "left_anti"))
+        if q.isEmpty():
+            return found
+        start = end
 
 
 def search(queries: DataFrame, pool: DataFrame, cfg: PlanConfig = DEFAULT,
@@ -165,22 +243,35 @@ def search(queries: DataFrame, pool: DataFrame, cfg: PlanConfig = DEFAULT,
     checkpoint_dir(queries.sparkSession)
     # Each round reads the queries that the one before left open; checkpoints keep
     # the plans (and recomputation after a lost executor) round-sized.
-    remaining = materialise(_prepare(queries, "q_", []))
+    everyone = materialise(_prepare(queries, "q_", []))
     c = materialise(_prepare(pool, "c_", [], extras=pool_extras))
-    found = []
-    for threshold in thresholds:
-        top = materialise(_top_k_pairs(_pairs_above(remaining, c, threshold), k))
+    located = F.col("q_lat").isNotNull() & F.col("q_lon").isNotNull()
+    remaining, apart = everyone.filter(located), everyone.filter(~located)
+    found, far = [], None
+    for threshold in (*thresholds, None):  # the last round: all that are not far away
+        pairs = _pairs_around(remaining, c) if threshold is None else _pairs_above(remaining, c, threshold)
+        if far is None and (threshold is None or MAX_SIM - LOCATION > threshold):
+            # From here on far candidates can be among the best.
+            apart = materialise(apart.unionByName(remaining))
+            if apart.isEmpty():
+                break
+            far = materialise(_top_k_pairs(_best_of_classes(apart, c, k).join(apart, "q_rk").join(c, "c_rk"), k))
+            found.append(far.join(remaining.select("q_rk"), "q_rk", "left_anti"))
+        top = _top_k_pairs(pairs, k)
+        if far is not None:
+            both = top.unionByName(far.join(remaining.select("q_rk"), "q_rk", "left_semi"))
+            top = _ranked(both.dropDuplicates(["q_rk", "c_rk"]), k)
+        top = materialise(top)
+        if threshold is None:
+            found.append(top)
+            break
         # Similarities are rounded to 9 decimals: stay clear of the threshold.
         final = top.groupBy("q_rk").agg(F.count(F.lit(1)).alias("n"), F.min("sim_r").alias("kth")).filter(
             (F.col("n") >= k) & (F.col("kth") > threshold + 1e-8)).select("q_rk")
         found.append(top.join(final, "q_rk", "left_semi"))
         remaining = materialise(remaining.join(final, "q_rk", "left_anti"))
-        if remaining.isEmpty():
+        if far is not None and remaining.isEmpty():
             break
-    else:
-        # Queries with fewer than k candidates above the last threshold: those at the
-        # very start of the history, or unlike anything in it.
-        found.append(materialise(_top_k_pairs(_pairs_by_hour(remaining, c), k)))
     out = found[0]
     for f in found[1:]:
         out = out.unionByName(f)

@@ -180,12 +180,14 @@ def brute_analogs(queries, pool, k=5):
     return res
 
 
-def test_analogs_match_brute_force(spark):
+@pytest.mark.parametrize("missing, spread", [(0.08, 0.05), (0.2, 0.6), (1.0, 0.05)])
+def test_analogs_match_brute_force(spark, missing, spread):
+    """Also with many incidents without coordinates, and with far apart ones."""
     rnd = random.Random(3)
     causes = ["vehicle_breakdown", "accident", "protest"]
     rows = []
     for i in range(500):
-        lat, lon = (None, None) if rnd.random() < 0.08 else (12.9 + rnd.uniform(-0.05, 0.05), 77.6 + rnd.uniform(-0.05, 0.05))
+        lat, lon = (None, None) if rnd.random() < missing else (12.9 + rnd.uniform(-spread, spread), 77.6 + rnd.uniform(-spread, spread))
         rows.append(dict(
             row_key=f"r{i:04d}", start_dt=T0 + dt.timedelta(hours=rnd.randint(0, 24 * 40)),
             event_cause=rnd.choices(causes, [0.8, 0.19, 0.01])[0], requires_road_closure=rnd.random() < 0.2,
