@@ -99,14 +99,9 @@ def _same(a: str) -> Column:
 
 
 def similarity() -> Column:
-    d = haversine_km(F.col("q_lat"), F.col("q_lon"), F.col("c_lat"), F.col("c_lon"))
-    return base_similarity(F.coalesce(2.5 * F.exp(-F.pow(d, 2) / 8), F.lit(0.0)))
-
-
-def base_similarity(loc: Column | None = None) -> Column:
-    """Similarity with a given location term; without one, that of incidents far apart."""
     same = _same
-    loc = F.lit(0.0) if loc is None else loc
+    d = haversine_km(F.col("q_lat"), F.col("q_lon"), F.col("c_lat"), F.col("c_lon"))
+    loc = F.coalesce(2.5 * F.exp(-F.pow(d, 2) / 8), F.lit(0.0))
     dh = F.abs(F.col("q_hour") - F.col("c_hour"))
     e = F.least(dh, 24 - dh).cast("double")
     return (
@@ -135,11 +130,11 @@ def _grid(df: DataFrame, prefix: str, km: float) -> DataFrame:
              .drop("n_lon", "dj")
 
 
-def _top_k_pairs(pairs: DataFrame, k: int, sim: Column | None = None) -> DataFrame:
+def _top_k_pairs(pairs: DataFrame, k: int) -> DataFrame:
     """Best k candidates per query (planned as a partial top-k before the
     shuffle and a final one after it)."""
     pairs = pairs.filter(F.col("c_start") < F.col("q_cutoff"))
-    pairs = pairs.withColumn("sim", similarity() if sim is None else sim).withColumn("sim_r", F.round("sim", 9))
+    pairs = pairs.withColumn("sim", similarity()).withColumn("sim_r", F.round("sim", 9))
     keep = ["q_rk", "q_event_cause", "pos", "c_rk", "c_start", "c_event_cause", "sim", "sim_r"]
     keep += [c for c in pairs.columns if c.startswith("c_x_")]
     return _ranked(pairs, k).select(*keep)
@@ -196,38 +191,36 @@ def _latest_before(q: DataFrame, c: DataFrame, keys: list[str], k: int) -> DataF
     return found.select("q_rk", F.col("rk").alias("c_rk"))
 
 
-def _best_of_classes(q: DataFrame, c: DataFrame, k: int) -> DataFrame:
-    """Pairs of every query with candidates among which its `k` best are, leaving
-    distance aside.
-
-    The more categories differ, the lower is the similarity: classes that share all
-    come first, and queries with `k` pairs better than all further classes are done."""
-    sets = sorted(
-        (d for n in range(len(CATEGORIES) + 1) for d in combinations(CATEGORIES, n)),
-        key=lambda d: sum(CATEGORIES[x] for x in d))
-    lost = [sum(CATEGORIES[x] for x in d) for d in sets]
-    hours = F.explode(F.sequence(F.lit(0), F.lit(23)))
-    found, start = None, 0
-    for end in (1, sum(x <= LOCATION for x in lost), len(sets)):
-        def classes(df: DataFrame, prefix: str) -> DataFrame:
-            share = F.array(*[F.struct(F.lit(n).alias("differing"), _shared(prefix, sets[n]).alias("same")) for n in range(start, end)])
-            return df.withColumn("share", F.explode(share)).select("*", "share.*").drop("share")
-
-        keys = ["differing", "same", "hour"]
-        asked = materialise(classes(q, "q_").withColumn("hour", hours).select(*keys, "q_cutoff", "q_rk"))
-        pool = classes(c, "c_").withColumn("hour", F.col("c_hour")).join(asked.select(*keys).distinct(), keys, "left_semi")
-        pairs = _latest_before(asked, pool.select(*keys, "c_start", "c_rk"), keys, k).distinct()
-        found = materialise(pairs if found is None else found.unionByName(pairs).distinct())
-        if end == len(sets):
-            return found
-        top = _top_k_pairs(found.join(q, "q_rk").join(c, "c_rk"), k, base_similarity())
-        best_left = MAX_SIM - LOCATION - lost[end]
-        done = top.groupBy("q_rk").agg(F.count(F.lit(1)).alias("n"), F.min("sim_r").alias("kth")).filter(
-            (F.col("n") >= k) & (F.col("kth") > best_left + 1e-8))
-        q = materialise(q.join(done, "q_rk", "left_anti"))
-        if q.isEmpty():
-            return found
-        start = end
+def _classes_above(threshold: float) -> list[tuple[tuple[str, ...], int]]:
+    """Sets of categories in which a candidate above `threshold` may differ if distance
+    adds nothing, each with the greatest difference in hours."""
+    out = []
+    for n in range(len(CATEGORIES) + 1):
+        for differing in combinations(CATEGORIES, n):
+            left = MAX_SIM - LOCATION - threshold - sum(CATEGORIES[c] for c in differing)
+            hours = [e for e in range(13) if SAME_HOUR * (1 - math.exp(-e**2 / 32)) < left]
+            if hours:
+                out.append((differing, max(hours)))
+    return out
+
+
+def _pairs_of_classes(q: DataFrame, c: DataFrame, threshold: float, k: int) -> DataFrame:
+    """Every query with the latest earlier candidates of each class. Among them are all
+    above `threshold` that can be one of the `k` best without being near."""
+    def classes(df: DataFrame, prefix: str, hours) -> DataFrame:
+        share = F.array(*[
+            F.struct(F.lit(n).alias("differing"), _shared(prefix, differing).alias("same"), hours(most).alias("hours"))
+            for n, (differing, most) in enumerate(_classes_above(threshold))])
+        return df.withColumn("share", F.explode(share)).select(
+            "*", "share.differing", "share.same", F.explode("share.hours").alias("hour"))
+
+    keys = ["differing", "same", "hour"]
+    around = classes(q, "q_", lambda most: F.array_distinct(F.transform(
+        F.sequence(F.lit(-most), F.lit(most)), lambda e: F.pmod(F.col("q_hour") + e, F.lit(24)))))
+    asked = materialise(around.select(*keys, "q_cutoff", "q_rk"))
+    pool = classes(c, "c_", lambda most: F.array("c_hour")).select(*keys, "c_start", "c_rk")
+    found = _latest_before(asked, pool.join(asked.select(*keys).distinct(), keys, "left_semi"), keys, k)
+    return found.distinct().join(q, "q_rk").join(c, "c_rk")
 
 
 def search(queries: DataFrame, pool: DataFrame, cfg: PlanConfig = DEFAULT,
@@ -243,26 +236,17 @@ def search(queries: DataFrame, pool: DataFrame, cfg: PlanConfig = DEFAULT,
     checkpoint_dir(queries.sparkSession)
     # Each round reads the queries that the one before left open; checkpoints keep
     # the plans (and recomputation after a lost executor) round-sized.
-    everyone = materialise(_prepare(queries, "q_", []))
+    remaining = materialise(_prepare(queries, "q_", []))
     c = materialise(_prepare(pool, "c_", [], extras=pool_extras))
-    located = F.col("q_lat").isNotNull() & F.col("q_lon").isNotNull()
-    remaining, apart = everyone.filter(located), everyone.filter(~located)
-    found, far = [], None
-    for threshold in (*thresholds, None):  # the last round: all that are not far away
-        pairs = _pairs_around(remaining, c) if threshold is None else _pairs_above(remaining, c, threshold)
-        if far is None and (threshold is None or MAX_SIM - LOCATION > threshold):
-            # From here on far candidates can be among the best.
-            apart = materialise(apart.unionByName(remaining))
-            if apart.isEmpty():
-                break
-            far = materialise(_top_k_pairs(_best_of_classes(apart, c, k).join(apart, "q_rk").join(c, "c_rk"), k))
-            found.append(far.join(remaining.select("q_rk"), "q_rk", "left_anti"))
-        top = _top_k_pairs(pairs, k)
-        if far is not None:
-            both = top.unionByName(far.join(remaining.select("q_rk"), "q_rk", "left_semi"))
-            top = _ranked(both.dropDuplicates(["q_rk", "c_rk"]), k)
+    found = []
+    for threshold in (*thresholds, None):
+        near = _pairs_around(remaining, c) if threshold is None else _pairs_above(remaining, c, threshold)
+        top = _top_k_pairs(near, k)
+        if threshold is None or threshold < MAX_SIM - LOCATION:
+            far = _top_k_pairs(_pairs_of_classes(remaining, c, threshold or -1.0, k), k)
+            top = _ranked(top.unionByName(far).dropDuplicates(["q_rk", "c_rk"]), k)
         top = materialise(top)
-        if threshold is None:
+        if threshold is None:  # all candidates that matter were there
             found.append(top)
             break
         # Similarities are rounded to 9 decimals: stay clear of the threshold.
@@ -270,7 +254,7 @@ def search(queries: DataFrame, pool: DataFrame, cfg: PlanConfig = DEFAULT,
             (F.col("n") >= k) & (F.col("kth") > threshold + 1e-8)).select("q_rk")
         found.append(top.join(final, "q_rk", "left_semi"))
         remaining = materialise(remaining.join(final, "q_rk", "left_anti"))
-        if far is not None and remaining.isEmpty():
+        if remaining.isEmpty():
             break
     out = found[0]
     for f in found[1:]:

@@ -5,6 +5,8 @@ expressions over the raw rows."""
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +14,7 @@ from pyspark.sql import functions as F
 from roadplan.config import KNOWN_CAUSES, PLANNED_CAUSES, VEHICLE_TYPES
 from roadplan.functions.text import clean_text, parse_double, parse_timestamp
 from roadplan.operators.numbering import number_within_groups
+from roadplan.session import materialise
 from roadplan.sources.schema import conform_event_columns
 
 CLEAN_COLUMNS = [
@@ -128,12 +131,20 @@ def number_kept(flagged: DataFrame, raw_columns: list[str], scope_cols: list[str
                 carry_cols: list[str] | None = None) -> DataFrame:
     """Kept rows with row_key = event_id:n, n counting rows of the same id
     (within the scope, e.g. one uploaded file) from 1 in order of raw values."""
-    scope_cols = scope_cols or []
+    keys = [*(scope_cols or []), "event_id"]
     kept = flagged.filter("kept")
     # Long raw texts (routes, descriptions) end here unless the caller wants them.
-    only_ordering = tuple(c for c in raw_columns if c not in {*scope_cols, *(carry_cols or [])})
-    numbered = number_within_groups(kept, scope_cols + ["event_id"], list(raw_columns),
-                                    tie_col="src_pos", out_col="id_seq", drop=only_ordering)
+    only_ordering = tuple(c for c in raw_columns if c not in {*keys, *(carry_cols or [])})
+    # Most ids occur once: only the rows of the others have to be put in order.
+    repeated = materialise(
+        kept.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select(*[F.col(c).alias(f"again_{c}") for c in keys]))
+    same = reduce(and_, [F.col(c).eqNullSafe(F.col(f"again_{c}")) for c in keys])
+    once = kept.join(repeated, same, "left_anti").drop(*only_ordering).withColumn("id_seq", F.lit(1))
+    if repeated.isEmpty():
+        numbered = once
+    else:
+        numbered = once.unionByName(number_within_groups(
+            kept.join(repeated, same, "left_semi"), keys, list(raw_columns), tie_col="src_pos", out_col="id_seq", drop=only_ordering))
     return numbered.withColumn("row_key", F.concat_ws(":", "event_id", F.col("id_seq").cast("string")))
 
 
