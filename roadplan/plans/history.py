@@ -34,4 +34,4 @@ def modelling_frame(clean: DataFrame, cfg: PlanConfig = DEFAULT, target: str = "
         df = with_target(df, target, cfg)
     if split:
         df = with_split(df, split_cut_us(clean, cfg))
-    return df.withColumn("slice", F.to_date("start_dt"))
+    return df.withColumns({"slice": F.to_date("start_dt"), "target": F.lit(target)})

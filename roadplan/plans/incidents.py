@@ -161,11 +161,11 @@ def history_digest(spark: SparkSession, data_dir: str) -> DataFrame:
     return scalable_fingerprint(ingest_incidents(spark, data_dir).clean)
 
 
-def scalable_fingerprint(ids: DataFrame) -> DataFrame:
-    """Order-insensitive fingerprint computed in one distributed aggregation
-    (count, xor and sum of 64-bit hashes); used to key stored models."""
-    hv = F.xxhash64("event_id")
-    return ids.agg(F.count(F.lit(1)).alias("rows"),
+def scalable_fingerprint(rows: DataFrame, *columns: str) -> DataFrame:
+    """Order-insensitive fingerprint of `columns` (the ids, unless named), computed in
+    one distributed aggregation (count, xor and sum of 64-bit hashes)."""
+    hv = F.xxhash64(*(columns or ("event_id",)))
+    return rows.agg(F.count(F.lit(1)).alias("rows"),
                    F.bit_xor(hv).alias("x"), F.sum(hv.cast("decimal(38,0)")).alias("s")) \
         .select("rows", F.sha2(F.concat_ws("|", "rows", "x", "s"), 256).substr(1, 16).alias("fingerprint"))
 

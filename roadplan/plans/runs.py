@@ -24,7 +24,7 @@ from roadplan.plans.replay import (
 )
 from roadplan.plans.upload_files import log_errors
 from roadplan.session import materialise, scratch_path
-from roadplan.sources.outputs import publish
+from roadplan.sources.outputs import latest, publish
 from roadplan.sources.tables import read_table
 
 
@@ -137,8 +137,8 @@ def plan_feed_rows(history: DataFrame, rows: DataFrame, upload_id, cfg: PlanConf
 
 def feed_refresh(spark: SparkSession, data_dir: str, cfg: PlanConfig = DEFAULT, out_dir: str | None = None) -> DataFrame:
     """Normalise feed drops, record events with new ids as seen, forecast them
-    against the history and publish the plan as the newest view; readers keep the
-    one before if any step fails."""
+    against the history and publish the plan as the newest view. Readers keep the one
+    before if any step fails or nothing is new; it is then returned again."""
     out_dir = out_dir or scratch_path(spark, f"feed_refresh-{uuid.uuid4().hex}")
     rows = feeds.normalised_feed(spark, data_dir)
     unresolved = rows.filter(~F.col("resolved")).count()
@@ -147,6 +147,10 @@ def feed_refresh(spark: SparkSession, data_dir: str, cfg: PlanConfig = DEFAULT,
     history = _history(spark, data_dir, cfg)
     model, _, _ = train_or_load(spark, history, cfg)
     view = materialise(plan_feed_rows(history, fresh, 0, cfg, model))
-    publish(view.withColumn("unresolved_events", F.lit(unresolved)), os.path.join(out_dir, "view"), form="json")
+    views = os.path.join(out_dir, "view")
+    if view.isEmpty():
+        last = latest(spark, views)
+        return spark.read.schema(view.schema).json(last) if last else view
+    publish(view.withColumn("unresolved_events", F.lit(unresolved)), views, form="json")
     feeds.append_to_store(fresh, store_dir)  # last: events of a failed run are new again in the next
     return view

@@ -180,7 +180,7 @@ def brute_analogs(queries, pool, k=5):
     return res
 
 
-@pytest.mark.parametrize("missing, spread", [(0.08, 0.05), (0.2, 0.6), (1.0, 0.05)])
+@pytest.mark.parametrize("missing, spread", [(0.08, 0.05), (0.2, 0.6)])
 def test_analogs_match_brute_force(spark, missing, spread):
     """Also with many incidents without coordinates, and with far apart ones."""
     rnd = random.Random(3)

@@ -65,4 +65,4 @@ def test_replay_laws(run):
 def test_lift_refuses_duration_target(run):
     _, r, _ = run
     with pytest.raises(ValueError):
-        jobs.lift_allocations(r.plan, target="duration")
+        jobs.lift_allocations(r.plan.withColumn("target", F.lit("duration")))
