@@ -39,7 +39,7 @@ from roadplan.session import checkpoint_dir, materialise
 MAX_SIM = 10.5
 LOCATION = 2.5  # lost by a candidate far away or without coordinates
 CATEGORIES = {"event_cause": 3.0, "closure": 1.0, "corridor_key": 1.5, "dow": 1.0}  # lost where they differ
-THRESHOLDS = (9.5, 8.2, 7.0, 5.0, 3.5)
+THRESHOLDS = (9.5, 8.2, 7.0, 5.0)
 SAME_HOUR = 1.5
 
 

@@ -22,7 +22,7 @@ from roadplan.plans.models import importances, score, train_or_load
 from roadplan.plans.replay import (
     daily_playbook, forecast, lift, lift_allocations, plan_days, replay_kpis, replay_log,
 )
-from roadplan.plans.upload_files import log_errors
+from roadplan.plans.upload_files import ingest_upload_files, log_errors
 from roadplan.session import materialise, scratch_path
 from roadplan.sources.outputs import latest, publish
 from roadplan.sources.tables import read_table
@@ -123,6 +123,21 @@ def forecast_upload(spark: SparkSession, data_dir: str, cfg: PlanConfig = DEFAUL
     return uploads.ledger_rows(plan, cfg).select(*uploads.LEDGER_COLUMNS)
 
 
+def forecast_upload_files(spark: SparkSession, data_dir: str, cfg: PlanConfig = DEFAULT, out_dir: str | None = None) -> DataFrame:
+    """Officer plan of every uploaded CSV file, one pool for each file. Under `out_dir`
+    also each file's ledger, by file in `ledgers`, and in `errors` the files that
+    cannot be used, with the reason."""
+    out_dir = out_dir or scratch_path(spark, "forecast_upload_files")
+    rows = ingest_upload_files(spark, data_dir, out_dir).withColumn("row_key", F.concat_ws(":", "event_id", "record_no"))
+    history = uploads.history_frame(spark, data_dir, cfg)
+    plan = materialise(uploads.plan_uploads(history, rows.withColumnRenamed("file_id", "upload_id").drop("record_no"), cfg))
+    publish(uploads.ledger_rows(plan, cfg).select(*uploads.LEDGER_COLUMNS), f"{out_dir}/ledgers", "upload_id")
+    return plan.select(
+        F.col("upload_id").alias("file_id"), F.element_at(F.split("row_key", ":"), -1).cast("int").alias("record_no"), "event_id",
+        "predicted", "population_exposure", "score", F.col("rank").cast("int").alias("rank"),
+        F.col("officers").cast("int").alias("officers"), "analog_ids")
+
+
 def feed_rows_as_upload(rows: DataFrame, upload_id) -> DataFrame:
     """Normalised feed rows in the raw upload layout (all text)."""
     return rows.select(F.lit(upload_id).cast("long").alias("upload_id"),
