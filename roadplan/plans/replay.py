@@ -122,11 +122,15 @@ def playbook_tally(plan: DataFrame, cfg: PlanConfig = DEFAULT) -> DataFrame:
 MODES = ("none", "uniform", "system")
 
 
+class NoLift(ValueError):
+    """The replay's target does not respond to officers."""
+
+
 def lift_allocations(plan: DataFrame, cfg: PlanConfig = DEFAULT) -> DataFrame:
     """Per plan row and mode: officers and mitigated outcome. Allocation uses
     the forecast ranking (system), key order (uniform) or nobody (none)."""
     if "target" in plan.columns and not plan.filter("target <> 'synthetic'").isEmpty():
-        raise ValueError("lift is only defined for the synthetic target; the real duration "
+        raise NoLift("lift is only defined for the synthetic target; the real duration "
                          "target does not respond to deployment")
     base = plan.select("slice", "row_key", F.col("y").alias("outcome"), "observed",
                        "population_exposure", "officers")

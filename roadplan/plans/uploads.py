@@ -78,9 +78,9 @@ def combined(history: DataFrame, uploads: DataFrame, cfg: PlanConfig = DEFAULT)
     return up, hist_changed.select("upload_id", "row_key", "signal", "y")
 
 
-def plan_uploads(history: DataFrame, uploads: DataFrame, cfg: PlanConfig = DEFAULT,
-                 base_forecaster=None) -> DataFrame:
-    """Forecast and plan every upload. history: its modelling frame
+def forecast_uploads(history: DataFrame, uploads: DataFrame, cfg: PlanConfig = DEFAULT,
+                     base_forecaster=None) -> DataFrame:
+    """Upload rows with `predicted` and `score`. history: its modelling frame
     (features, signal, y); uploads: cleaned upload rows with upload_id.
     base_forecaster: DataFrame -> DataFrame adding a `base` column to upload
     rows with features (default: the synthetic signal)."""
@@ -109,8 +109,13 @@ def plan_uploads(history: DataFrame, uploads: DataFrame, cfg: PlanConfig = DEFAU
     if base is None:
         scored = scored.withColumn("base", F.col("signal"))
     scored = scored.withColumn("w", analog_weight(cfg)).withColumn("predicted", blended(F.col("base")))
-    scored = scored.withColumn("score", F.col("predicted") * F.col("population_exposure"))
-    plan = rank_in_slices(scored, ["upload_id"])
+    return scored.withColumn("score", F.col("predicted") * F.col("population_exposure"))
+
+
+def plan_uploads(history: DataFrame, uploads: DataFrame, cfg: PlanConfig = DEFAULT,
+                 base_forecaster=None) -> DataFrame:
+    """As `forecast_uploads`, ranked and staffed with one pool of officers per upload."""
+    plan = rank_in_slices(forecast_uploads(history, uploads, cfg, base_forecaster), ["upload_id"])
     return allocate(plan, ["upload_id"], "rank", cfg)
 
 
