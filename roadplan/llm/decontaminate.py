@@ -8,6 +8,7 @@ in the codes map back to words and to places in the original text."""
 from __future__ import annotations
 
 import re
+from functools import reduce
 from itertools import repeat
 
 import ahocorasick
@@ -15,13 +16,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadplan.llm.text import _WORD_BYTES, per_text, with_fields, words
-from roadplan.session import stored
+from roadplan.session import materialise
 
 # Test items an automaton holds at most: about 150 MB of states in a Python worker.
-# Larger benchmarks are scanned for in several passes.
+# Larger benchmarks are dealt over several automata. Each reads the texts where they
+# lie and passes on only what it finds.
 MOST_BYTES = 2_000_000
 _CONTINUATION = bytes(range(0x80, 0xC0))  # UTF-8 bytes that do not start a character
 _DIGITS = 128  # a state has at most so many successors
+PASSAGES = "array<struct<first_word:long,end_word:long,start:long,end:long>>"
 
 
 class PassageScanner:
@@ -113,18 +116,35 @@ def with_benchmark_passages(docs: DataFrame, benchmark: DataFrame, width: int, t
     size = items.agg(F.sum(F.length("text"))).first()[0] or 0
     parts = -(-size // most_bytes) or 1
     context = docs.sparkSession.sparkContext
-    kind = "n_words long, passages array<struct<first_word:long,end_word:long,start:long,end:long>>, items array<string>"
-    scans = docs
-    for part in range(parts):
+
+    def scanner(part: int):
         chosen = items.filter(F.pmod(F.xxhash64("id", "text"), F.lit(parts)) == part).collect()
-        scanner = context.broadcast(PassageScanner([(r["id"], bytes(r["text"])) for r in chosen], width))
-        if part:  # one automaton in memory at a time
-            scans = stored(scans, "passages")
-        scans = scans.withColumn(f"__scan_{part}", per_text(kind, lambda t, s=scanner: s.value.scan(t))(text))
+        return context.broadcast(PassageScanner([(r["id"], bytes(r["text"])) for r in chosen], width))
+
     if parts == 1:
-        return with_fields(scans, F.col("__scan_0")).drop("__scan_0")
-    found = [F.col(f"__scan_{part}") for part in range(parts)]
-    return scans.withColumns({
-        "n_words": found[0]["n_words"], "passages": _merged(F.concat(*[f["passages"] for f in found])),
-        "items": F.array_sort(F.array_distinct(F.concat(*[f["items"] for f in found]))),
-    }).drop(*[f"__scan_{part}" for part in range(parts)])
+        whole = scanner(0)
+        return with_fields(docs, per_text(f"n_words long, passages {PASSAGES}, items array<string>", lambda t: whole.value.scan(t))(text))
+
+    # What is found depends on the text alone, so equal texts share it.
+    digest = F.sha2(F.coalesce(F.col(text).cast("binary"), F.lit(b"")), 256).alias("__text")
+
+    def hits(part: int) -> DataFrame:
+        automaton = scanner(part)
+
+        def scan(t: bytes) -> tuple[list[dict]]:
+            _, passages, ids = automaton.value.scan(t)
+            return ([{"passages": passages, "items": ids}] if passages else [],)
+
+        found = per_text(f"hits array<struct<passages:{PASSAGES},items:array<string>>>", scan)(text)
+        rows = docs.select(digest, F.explode(found["hits"]).alias("hit"))
+        return materialise(rows.dropDuplicates(["__text"]))
+
+    passages, ids = (F.flatten(F.collect_list(f"hit.{name}")) for name in ("passages", "items"))
+    merged = reduce(DataFrame.unionByName, map(hits, range(parts))).groupBy("__text").agg(
+        passages.alias("__passages"), F.array_sort(F.array_distinct(ids)).alias("__items"))
+    words_there = F.regexp_count(text, F.lit(r"[0-9A-Za-z\x{80}-\x{10FFFF}]+"))
+    return docs.withColumn("__text", digest).join(merged, "__text", "left").withColumns({
+        "n_words": F.coalesce(words_there, F.lit(0)).cast("long"),
+        "passages": _merged(F.coalesce("__passages", F.array().cast(PASSAGES))),
+        "items": F.coalesce("__items", F.array().cast("array<string>")),
+    }).drop("__text", "__passages", "__items")

@@ -6,6 +6,9 @@ text. A document stays if enough of its words stand in content lines."""
 
 from __future__ import annotations
 
+import random
+from zlib import crc32
+
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,8 +17,8 @@ from roadplan.llm.text import per_text, with_fields
 
 BOILERPLATE, CONTENT = 0, 1
 TRAINING_DOCUMENTS = 3000  # labelled documents a model is fitted on, at most
-TRAINING_LINES = 200  # of each of them, at most; scoring reads all lines
 CHAIN = 16  # lines; longer training documents are several chains
+TRAINING_LINES = 13 * CHAIN  # of each of them, at most; scoring reads all lines
 ROUNDS = 100
 
 _SYMBOLS = b"#*$%&|<>"
@@ -116,19 +119,29 @@ def fit(documents: list[list[list[float]]], good: list[int]) -> LineModel:
     return LineModel(values[:-4].reshape(-1, 2), values[-4:].reshape(2, 2))
 
 
+def sampled_lines(text: bytes, most: int) -> list[list[float]]:
+    """Features of at most `most` lines: of a longer text, chains of consecutive lines
+    from places all over it that a hash of the text chooses."""
+    rows = line_features(text)
+    starts = range(0, len(rows), CHAIN)
+    if len(rows) > most:
+        starts = sorted(random.Random(crc32(text)).sample(starts, -(-most // CHAIN)))
+    return [row for start in starts for row in rows[start:start + CHAIN]][:most]
+
+
 def train_line_model(docs: DataFrame, labels: DataFrame, most: int = TRAINING_DOCUMENTS, text: str = "text",
                      most_lines: int = TRAINING_LINES) -> LineModel:
     """Model from at most `most` labelled documents, chosen by a hash of their id, and
-    the first `most_lines` lines of each. If ids repeat, `most` rows are chosen by a
+    at most `most_lines` lines of each, from all over the text. If ids repeat, `most` rows are chosen by a
     hash of id and text, so the sample fits in memory whatever the documents are.
     `labels` has `doc_id` and `quality` (1 good, 0 bad). Only line features reach
     the Spark driver. Without labels of both kinds every line counts as content."""
     chosen = (
         labels.filter("quality in (0, 1) and doc_id is not null").groupBy("doc_id").agg(F.min("quality").alias("quality"))
         .orderBy(F.xxhash64("doc_id"), "doc_id").limit(most))
-    features = per_text("rows array<array<float>>", lambda t: (line_features(t),))
+    features = per_text("rows array<array<float>>", lambda t: (sampled_lines(t, most_lines),))
     rows = (
-        docs.select("doc_id", F.substring_index(text, "\n", most_lines).alias("text")).join(F.broadcast(chosen), "doc_id")
+        docs.select("doc_id", F.col(text).alias("text")).join(F.broadcast(chosen), "doc_id")
         .select("quality", features("text")["rows"].alias("rows"), F.xxhash64("doc_id", "text").alias("key"))
         .orderBy("key").limit(most).collect())
     return fit([r["rows"] for r in rows], [r["quality"] for r in rows])

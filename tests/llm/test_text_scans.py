@@ -197,6 +197,19 @@ def test_quality_training_sample_is_bounded(spark, monkeypatch):
     assert sorted(quality.train_line_model(docs, labels)) == [3] * 50 + [quality.TRAINING_LINES]
 
 
+def test_quality_training_lines_come_from_the_whole_text():
+    """The last lines of a long invented text are chosen as often as the first."""
+    places = []
+    for i in range(200):
+        text = "".join(f"{'w ' * (1 + line // 100)}{i}\n" for line in range(800)).encode()
+        lines = quality.sampled_lines(text, 2 * quality.CHAIN)
+        assert len(lines) == 2 * quality.CHAIN
+        places += [round(line[1] * 8) for line in lines]  # words in the line, at most 8
+    assert min(places) == 2 and 0.05 < sum(p == 2 for p in places) / len(places) < 0.2
+    assert 0.15 < sum(p == 8 for p in places) / len(places) < 0.35  # the last quarter
+    assert quality.sampled_lines(b"a\n\nb\nc", 3) == quality.line_features(b"a\n\nb\nc")
+
+
 def test_viterbi_finds_the_likeliest_labels():
     """Against all label sequences of short invented feature rows."""
     import itertools
