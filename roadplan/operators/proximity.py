@@ -16,6 +16,8 @@ For counting, cells that lie entirely inside the radius (every corner within
 it) need no distance test: their count is a rank lookup in a per-cell,
 per-bucket timeline. A dense cluster of incidents therefore costs a sort, not
 a quadratic number of pairs; only cells crossing the circle are paired.
+
+A cell with very many rows is paired in blocks, each a task's work of its own.
 """
 
 from __future__ import annotations
@@ -28,8 +30,10 @@ from pyspark.sql import functions as F
 
 from roadplan.config import EARTH_RADIUS_KM
 from roadplan.functions.geo import haversine_km, km_to_lat_degrees
+from roadplan.session import materialise
 
 _MARGIN = 1e-9
+BLOCK_ROWS = 5000  # of a cell and time bucket; a task compares a block with a block
 
 
 @dataclass(frozen=True)
@@ -119,8 +123,29 @@ def _earlier_and_near(spec: ProximitySpec) -> Column:
 
 def _pair_join(probes: DataFrame, cells: DataFrame, spec: ProximitySpec, scope_cols: list[str]) -> DataFrame:
     p = probes.withColumn("tb", F.explode(F.array(F.col("q_tb"), F.col("q_tb") - 1)))
-    joined = p.join(cells, [*scope_cols, "band", "lon_idx", "tb"])
-    return joined.filter(_earlier_and_near(spec))
+    place = [*scope_cols, "band", "lon_idx", "tb"]
+    busy = materialise(
+        cells.groupBy(*place).agg(F.ceil(F.count(F.lit(1)) / BLOCK_ROWS).alias("d_blocks")).filter("d_blocks > 1"))
+    if not busy.isEmpty():
+        p, cells = _in_blocks(p, cells, busy, place)
+        place = [*place, "q_block", "d_block"]
+    return p.join(cells, place).filter(_earlier_and_near(spec))
+
+
+def _in_blocks(probes: DataFrame, cells: DataFrame, busy: DataFrame, place: list[str]) -> tuple[DataFrame, DataFrame]:
+    """Deals both sides of busy cells into blocks and repeats each side for every block
+    of the other, so each pair meets once and no task has more than one block pair of
+    a cell. Rows of other cells are in block 0."""
+    sizes = materialise(
+        probes.join(busy, place).groupBy(*place, "d_blocks").agg(F.ceil(F.count(F.lit(1)) / BLOCK_ROWS).alias("q_blocks")))
+
+    def dealt(rows: DataFrame, key: str, own: str, other: str) -> DataFrame:
+        n_own, n_other = (F.coalesce(f"{side}_blocks", F.lit(1)).cast("long") for side in (own, other))
+        return (
+            rows.join(sizes, place, "left").withColumn(f"{own}_block", F.pmod(F.xxhash64(key), n_own))
+            .withColumn(f"{other}_block", F.explode(F.sequence(F.lit(0).cast("long"), n_other - 1))).drop("q_blocks", "d_blocks"))
+
+    return dealt(probes, "q_rk", "q", "d"), dealt(cells, "d_rk", "d", "q")
 
 
 def neighbour_pairs(queries: DataFrame, data: DataFrame, spec: ProximitySpec = ProximitySpec(),

@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from roadplan.functions.text import parse_double, parse_timestamp
+from roadplan.operators import proximity
 from roadplan.operators.analogs import retrieve_analogs
 from roadplan.operators.numbering import number_within_groups
 from roadplan.operators.planning import allocation
@@ -75,6 +76,18 @@ def test_pairs_match_brute_force(points):
     assert got == brute_pairs(rows)
 
 
+def test_busy_cells_are_paired_in_blocks(points, monkeypatch):
+    """Each pair once, also if one side of a cell is small."""
+    rows, df = points
+    monkeypatch.setattr(proximity, "BLOCK_ROWS", 9)
+    expected = brute_pairs(rows)
+    got = [(r["row_key"], r["earlier_key"]) for r in neighbour_pairs(df, df).collect()]
+    assert len(got) == len(expected) and set(got) == expected
+    few = df.filter("row_key < 'k0040'")
+    got = [(r["row_key"], r["earlier_key"]) for r in neighbour_pairs(few, df).collect()]
+    assert sorted(got) == sorted(p for p in expected if p[0] < "k0040")
+
+
 @pytest.mark.parametrize("k", [1, 2, 3])
 def test_counts_match_brute_force(points, k):
     rows, df = points
