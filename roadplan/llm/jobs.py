@@ -45,32 +45,38 @@ def token_counts(spark: SparkSession, data_dir: str, tokenizer: str | None = Non
 def licence_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Licences that every document names or quotes. `n_base`, `first_word`,
     `last_word` and `base_labels` cover the short phrases, `labels` and `score` all
-    notices. `score` is the best match of a licence: the share of its text or notice
-    that is there, 1 if the file only names it."""
+    notices but those that a quoted licence text has for another licence. `score` is
+    the best match of a licence: the share of its text or notice that is there, 1 if
+    the file only names it."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     notices = licences.PHRASES + licences.NOTICES
-    found = licences.with_licences(docs, notices)
-    texts = F.filter("licences", lambda h: h["notice"].isin([i for i, n in enumerate(notices) if n.key]))
+    own = F.filter("licences", lambda h: ~h["inside"] | (h["notice"] < len(licences.PHRASES)))
+    found = licences.with_licences(docs, notices).withColumn("own", own)
+    texts = F.filter("own", lambda h: h["notice"].isin([i for i, n in enumerate(notices) if n.key]))
     base = F.filter("licences", lambda h: h["notice"] < len(licences.PHRASES))
 
     def labels(hits):
         return F.array_join(F.array_sort(F.array_distinct(F.transform(hits, lambda h: h["label"]))), ",")
 
     quoted = found.withColumns({"base": base, "quoted": F.array_distinct(F.transform(texts, lambda h: h["label"])), "texts": texts})
-    named = F.filter("licences", lambda h: ~F.array_contains("quoted", h["label"]))
+    named = F.filter("own", lambda h: ~F.array_contains("quoted", h["label"]))
     return quoted.select(
         "doc_id", "n_words", F.size("base").cast("long").alias("n_base"),
         F.array_min(F.transform("base", lambda h: h["word"])).alias("first_word"),
         F.array_max(F.transform("base", lambda h: h["word"])).alias("last_word"),
-        labels("base").alias("base_labels"), labels("licences").alias("labels"),
+        labels("base").alias("base_labels"), labels("own").alias("labels"),
         F.coalesce(F.array_max(F.transform(F.concat("texts", named), lambda h: h["share"])), F.lit(0.0)).alias("score"))
 
 
-def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether the site rules allow or block every page's url."""
+def url_verdicts(spark: SparkSession, data_dir: str, blocked: DataFrame | None = None) -> DataFrame:
+    """Whether every page's url is allowed or blocked: by the site rules, else by the
+    list `blocked` (column `url`). Without a list, sites with unwanted words in their
+    names are blocked."""
     rules = spark.createDataFrame(SITE_RULES, "host string, path string, verdict string")
     pages = read_table(spark, data_dir, "pages").select("page_id", "url")
-    return urls.with_verdicts(pages, rules).select("page_id", "host", "path", "rule", "verdict")
+    judged = urls.with_listed(urls.with_verdicts(pages, rules), urls.unwanted_sites(pages) if blocked is None else blocked)
+    verdict = F.when(F.col("rule").isNull() & F.col("listed"), "block").otherwise(F.col("verdict"))
+    return judged.select("page_id", "host", "path", "rule", verdict.alias("verdict"))
 
 
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:

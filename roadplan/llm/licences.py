@@ -12,6 +12,7 @@ from __future__ import annotations
 import math
 import pkgutil
 from collections import Counter, defaultdict
+from collections.abc import Iterator
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -92,12 +93,41 @@ NOTICES = NAMES + TEXTS
 
 RARE_WORDS = 2
 RUN = 3  # words; a notice is measured by its runs, so inserted names do not matter
+QUOTED = 0.5  # share of a licence's text from which the names in it are its own words
 
 
 def _runs(found: list[bytes]) -> set[tuple[bytes, ...]]:
     return set(zip(*(found[i:] for i in range(RUN))))
 
 
+def _shares(found: list[bytes], starts: list[int], size: int, runs: set[tuple[bytes, ...]]) -> Iterator[float]:
+    """Share of a notice's `runs` that stand around each of the ascending `starts`.
+    One window slides over the words, so repeats of a notice cost no more than its text."""
+    more = size // 4  # room for words that the file inserts
+    there, left, right = Counter(), 0, 0
+    for start in starts:
+        low, high = max(0, start - more), min(len(found), start + size + more) - RUN + 1
+        for i in range(left, min(low, right)):
+            run = tuple(found[i:i + RUN])
+            if run in runs:
+                there[run] -= 1
+                if not there[run]:
+                    del there[run]
+        for i in range(max(low, right), high):
+            run = tuple(found[i:i + RUN])
+            if run in runs:
+                there[run] += 1
+        left, right = low, max(low, right, high)
+        yield len(there) / len(runs)
+
+
+class Found(NamedTuple):
+    notice: int
+    place: int  # of the key phrase's first word
+    share: float  # of the notice's text that is there
+    inside: bool = False  # stands in the text of another licence
+
+
 class NoticeIndex:
     """Rare key words of the notices with their places, and the comparison."""
 
@@ -112,27 +142,40 @@ class NoticeIndex:
                 self.places[w].append((n, at + key.index(w)))
             self.notices.append((len(text), key, at, len(rare), _runs(text) if notice.key else None, notice.label))
 
-    def find(self, found: list[bytes]) -> list[tuple[int, int, float]]:
-        """(notice, start of its key phrase, share of its text that is there) for every
-        place in the words `found` where a key phrase stands, by start. Of texts with
-        one label and place, such as versions of a licence, the best match counts."""
+    def find(self, found: list[bytes]) -> list[Found]:
+        """Every place in the words `found` where a key phrase stands, by start. Of texts
+        with one label and place, such as versions of a licence, the best match counts."""
         if self.places.keys().isdisjoint(found):
             return []
         starts = Counter(
             (n, i - place) for i, w in enumerate(found) if w in self.places for n, place in self.places[w])
-        names, quotes = [], {}
+        standing = defaultdict(list)
         for (n, start), agree in starts.items():
-            size, key, at, rare, runs, label = self.notices[n]
-            place = start + at
-            if agree == rare and place >= 0 and found[place:place + len(key)] == key:
-                if runs is None:
-                    names.append((n, place, 1.0))
-                    continue
-                more = size // 4  # room for words that the file inserts
-                there = runs & _runs(found[max(0, start - more):start + size + more])
-                quotes[label, place] = max(
-                    quotes.get((label, place), (n, place, 0.0)), (n, place, len(there) / len(runs)), key=lambda h: h[2])
-        return sorted([*names, *quotes.values()], key=lambda h: (h[1], h[0]))
+            _, key, at, rare, _, _ = self.notices[n]
+            if agree == rare and start + at >= 0 and found[start + at:start + at + len(key)] == key:
+                standing[n].append(start)
+        names, quotes = [], {}
+        for n, begins in standing.items():
+            size, _, at, _, runs, label = self.notices[n]
+            if runs is None:
+                names += [Found(n, start + at, 1.0) for start in begins]
+                continue
+            begins.sort()
+            for start, share in zip(begins, _shares(found, begins, size, runs)):
+                hit = Found(n, start + at, share)
+                quotes[label, start + at] = max(quotes.get((label, start + at), hit), hit, key=lambda h: h.share)
+        return self._placed(sorted([*names, *quotes.values()], key=lambda h: (h.place, h.notice)))
+
+    def _placed(self, hits: list[Found]) -> list[Found]:
+        """`hits`, by place, with `inside` for those in the well matched text of another licence."""
+        ends: dict[str, int] = {}  # where the texts of a label met so far end
+        placed = []
+        for hit in hits:
+            size, _, at, _, runs, label = self.notices[hit.notice]
+            placed.append(hit._replace(inside=any(end > hit.place for other, end in ends.items() if other != label)))
+            if runs is not None and hit.share >= QUOTED and not placed[-1].inside:
+                ends[label] = max(ends.get(label, 0), hit.place - at + size)
+        return placed
 
 
 def word_rarity(docs: DataFrame, vocabulary: set[bytes], text: str = "text") -> dict[bytes, float]:
@@ -150,7 +193,8 @@ def word_rarity(docs: DataFrame, vocabulary: set[bytes], text: str = "text") ->
 def with_licences(docs: DataFrame, notices: list[Notice], text: str = "text") -> DataFrame:
     """`docs` with `n_words` and `licences`: for each place where a notice's key
     phrase stands, the notice's number in `notices`, its label, the key phrase's
-    first word (from 0) and the share of the notice's text found around it.
+    first word (from 0), the share of the notice's text found around it, and whether it
+    stands `inside` the text of another licence, as the GPL names its sisters.
     Texts without words, null ones too, have an empty list. Repeated rows and
     ties each keep their own row."""
     vocabulary = {w for n in notices for w in (n.key or n.text).encode().split()}
@@ -160,7 +204,8 @@ def with_licences(docs: DataFrame, notices: list[Notice], text: str = "text") ->
     def scan(t: bytes) -> tuple:
         found = words(t)
         return len(found), [
-            {"notice": n, "label": labels[n], "word": at, "share": share} for n, at, share in index.value.find(found)]
+            {"notice": h.notice, "label": labels[h.notice], "word": h.place, "share": h.share, "inside": h.inside}
+            for h in index.value.find(found)]
 
     return with_fields(docs, per_text(
-        "n_words long, licences array<struct<notice:int,label:string,word:long,share:double>>", scan)(text))
+        "n_words long, licences array<struct<notice:int,label:string,word:long,share:double,inside:boolean>>", scan)(text))

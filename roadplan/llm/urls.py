@@ -1,10 +1,11 @@
-"""Allow and block lists of sites and url paths.
+"""Allow and block lists of sites, url paths and single urls.
 
 A rule is a host with a path prefix; it fits the host and its subdomains. Every
 url could meet a rule under a few keys (parent hosts x listed prefix lengths). A
 blocked Bloom filter of all listed keys, one 512-bit block read per key, drops
 most of these keys where the url stands; those that pass are joined with the
-list itself, which removes the filter's false positives."""
+list itself, which removes the filter's false positives. Lists of single urls work
+the same way on canonical urls, so another spelling of a listed url is found too."""
 
 from __future__ import annotations
 
@@ -19,6 +20,14 @@ LANES = 8  # 64-bit words of a block; a key sets one bit in each
 KEYS_PER_BLOCK = 32  # 16 bits a key: about 1 false positive in 1,000
 MAX_BLOCKS = 1 << 20  # 64 MB; longer lists only raise the false positives
 
+# Parameters that tell where a visitor came from, not which page it is.
+VISIT_PARAMETERS = r"^(utm_[^=]*|gclid|fbclid|ref)(=|$)"
+
+# Words in the host names of sites that sell, track or show what no corpus wants.
+UNWANTED_WORDS = [
+    "ads", "adult", "bet", "bets", "betting", "casino", "gambling", "pills", "poker", "porn", "sex", "slots", "spam", "viagra", "xxx",
+]
+
 
 def url_parts(url: Column) -> tuple[Column, Column]:
     """Host (A-Z lower-cased) and path; both empty for null and for urls without `://`."""
@@ -100,3 +109,45 @@ def with_verdicts(pages: DataFrame, rules: DataFrame, default: str = "allow", ur
         judged.drop("rule", "verdict").join(fitting, ["host", "path"], "left")
         .withColumn("verdict", F.coalesce("verdict", F.lit(default)))
     )
+
+
+def _addresses(url: Column) -> list[Column]:
+    """The canonical url, the same without its query, and the site's front page."""
+    host, path = url_parts(url)
+    site = F.regexp_replace(F.regexp_replace(host, r"^.*@|\.*(:(80|443)?)?$", ""), r"^(www|m)\.(?=.*\.)", "")
+    page = F.concat(site, F.regexp_replace(path, "/+$", ""))
+    query = F.split(F.regexp_extract(url, r"^[^?#]*\?([^#]*)", 1), "&")
+    kept = F.array_join(F.array_sort(F.filter(query, lambda p: (p != "") & ~p.rlike(VISIT_PARAMETERS))), "&")
+    return [F.when(site != "", c) for c in (F.when(kept == "", page).otherwise(F.concat(page, F.lit("?"), kept)), page, site)]
+
+
+def canonical_url(url: Column) -> Column:
+    """One spelling for all urls of a page: without scheme, user, default port, `www.`
+    or `m.`, closing slashes, fragment and visit parameters, the others in order.
+    Null for null urls and those without a host."""
+    return _addresses(url)[0]
+
+
+def with_listed(pages: DataFrame, listed: DataFrame, url: str = "url") -> DataFrame:
+    """`pages` with the boolean `listed`: whether the column `url` of `listed` has the
+    page's url in any spelling, the url without its query, or the front page of its
+    site, which stands for the whole site. Null and broken urls are never listed, and
+    those in the list are left out; repeated ones count once."""
+    known = listed.select(canonical_url(F.col("url")).alias("address")).filter("address is not null").distinct()
+    possible = key_filter(known, "address")
+    found = (
+        pages.select(F.col(url).alias("__found"), F.explode(F.array_distinct(F.array(*_addresses(F.col(url))))).alias("address"))
+        .filter("address is not null").filter(possible(F.col("address")))
+        .join(known, "address", "left_semi").select("__found").distinct()
+    )
+    return (
+        pages.drop("listed").join(found, F.col(url) == F.col("__found"), "left")
+        .withColumn("listed", F.col("__found").isNotNull()).drop("__found")
+    )
+
+
+def unwanted_sites(pages: DataFrame, words: list[str] = UNWANTED_WORDS, url: str = "url") -> DataFrame:
+    """Front pages (`url`) of all sites among `pages` with one of `words` in their host name."""
+    host, _ = url_parts(F.col(url))
+    named = F.arrays_overlap(F.split(host, "[.-]"), F.array(*map(F.lit, words)))
+    return pages.filter(named).select(F.concat(F.lit("http://"), host).alias("url")).distinct()

@@ -24,10 +24,29 @@ def verdict(url: str | None, rules: list[tuple[str, str, str]]) -> tuple:
 
 
 def test_url_verdicts(spark, small_tables):
-    pages = {r["page_id"]: r["url"] for r in spark.read.parquet(f"{small_tables}/pages.parquet").collect()}
-    got = jobs.url_verdicts(spark, small_tables).collect()
-    assert {r["page_id"]: tuple(r)[1:] for r in got} == {p: verdict(u, jobs.SITE_RULES) for p, u in pages.items()}
-    assert len({r["rule"] for r in got}) > 3
+    table = spark.read.parquet(f"{small_tables}/pages.parquet")
+    pages = {r["page_id"]: r["url"] for r in table.collect()}
+    expected = {p: verdict(u, jobs.SITE_RULES) for p, u in pages.items()}
+    got = {r["page_id"]: tuple(r)[1:] for r in jobs.url_verdicts(spark, small_tables, table.limit(0)).collect()}
+    assert got == expected
+    assert len({r[2] for r in got.values()}) > 3
+    unwanted = {p for p, (host, _, rule, _) in expected.items() if not rule and set(re.split("[.-]", host)) & set(urls.UNWANTED_WORDS)}
+    got = {r["page_id"]: tuple(r)[1:] for r in jobs.url_verdicts(spark, small_tables).collect()}
+    assert got == {p: (*v[:3], "block") if p in unwanted else v for p, v in expected.items()}
+
+
+def test_listed_urls_are_found_in_every_spelling(spark):
+    listed = ["https://www.shop.example.com/a/?b=2&a=1", "http://bad.example.net", "http://c.example.com/page", None, "", "no url", "http://"]
+    pages = {
+        "http://SHOP.example.com/a?a=1&utm_source=x&b=2#top": True, "https://m.shop.example.com:443/a/?b=2&ref=y&a=1": True,
+        "http://shop.example.com/a": False, "http://shop.example.com/A?a=1&b=2": False, "http://shop.example.com:81/a?a=1&b=2": False,
+        "http://bad.example.net/any/page?x=1": True, "http://u@bad.example.net.": True, "http://notbad.example.net/": False,
+        "http://c.example.com/page/?x=1": True, "http://c.example.com/page/2": False, None: False, "": False, "http://": False,
+        "http://?": False, "no url": False}
+    rows = spark.createDataFrame([(u, 7) for u in [*pages, *pages]], "url string, listed int")
+    got = urls.with_listed(rows, spark.createDataFrame([(u,) for u in listed], "url string")).collect()
+    assert Counter((r["url"], r["listed"]) for r in got) == Counter([*pages.items(), *pages.items()])
+    assert not urls.with_listed(rows, rows.limit(0)).filter("listed").count() and not urls.with_listed(rows.limit(0), rows).count()
 
 
 def test_url_verdicts_of_odd_urls(spark):

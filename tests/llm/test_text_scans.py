@@ -89,11 +89,28 @@ def test_licence_score_measures_the_whole_text(spark, tmp_path):
     spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
     got = {r["doc_id"]: (r["labels"], r["score"]) for r in jobs.licence_scan(spark, str(tmp_path)).collect()}
     assert [got[i][0] for i in range(8)] == [
-        "gpl-3", "gpl-2", "mit", "mit", "agpl-3,gpl-3,lgpl", "gpl-3", "gpl-3", "mit"]  # the GPL names its sisters
+        "gpl-3", "gpl-2", "mit", "mit", "gpl-3", "gpl-3", "gpl-3", "mit"]
     assert got[2][1] == got[4][1] == got[6][1] == 1
     assert 0.2 < got[0][1] < 0.6 and got[3][1] < 0.2 and got[5][1] < 0.05 and 0.9 < got[7][1] < 1
 
 
+def test_licences_named_inside_another_ones_text_are_marked(spark):
+    gpl = next(n.text for n in licences.TEXTS if n.key.endswith("version 3 29 june 2007") and n.label == "gpl-3")
+    lesser = "GNU Lesser General Public License"
+    docs = spark.createDataFrame([(1, gpl), (2, f"{gpl} {lesser}"), (3, f"{lesser}. {gpl}"), (4, lesser)], "doc_id int, text string")
+    own = {r["doc_id"]: {h["label"] for h in r["licences"] if not h["inside"]} for r in licences.with_licences(docs, licences.NOTICES).collect()}
+    assert own == {1: {"gpl-3"}, 2: {"gpl-3", "lgpl"}, 3: {"gpl-3", "lgpl"}, 4: {"lgpl"}}
+
+
+def test_share_of_repeated_notices():
+    words = "a b c d e a b c x d e f a b a b c d".split() * 20
+    runs = set(zip(*("a b c d e f".split()[i:] for i in range(3))))
+    for starts in ([0, 1, 5, 200, 201], list(range(-3, len(words))), []):
+        around = [words[max(0, s - 2):max(0, s + 10)] for s in starts]
+        expected = [len(runs & set(zip(w, w[1:], w[2:]))) / len(runs) for w in around]
+        assert list(licences._shares(words, starts, 8, runs)) == expected
+
+
 def luhn(digits: str) -> bool:
     return sum(sum(divmod(int(d) * (1 + i % 2), 10)) for i, d in enumerate(reversed(digits))) % 10 == 0
 
