@@ -27,8 +27,7 @@ def test_stream_ingest_restart_equals_batch(spark, tmp_path):
     # First two drops, stop; then two more drops and a restart.
     for i in range(2):
         parts[i].to_parquet(os.path.join(landing, f"drop-{i}.parquet"), index=False)
-    q, _ = ingest_stream.start(spark, landing, raw.schema, out, ckpt)
-    q.awaitTermination()
+    ingest_stream.start(spark, landing, raw.schema, out, ckpt).awaitTermination()
     for i in range(2, 4):
         parts[i].to_parquet(os.path.join(landing, f"drop-{i}.parquet"), index=False)
     res = ingest_stream.run(spark, landing, raw.schema, out, ckpt)
@@ -43,6 +42,32 @@ def test_stream_ingest_restart_equals_batch(spark, tmp_path):
     assert isinstance(q_stream, pd.DataFrame)
 
 
+def test_a_batch_numbers_only_its_own_ids_anew(spark, tmp_path):
+    """Incidents made up for the test."""
+    columns = spark.read.parquet(f"{data_dir('sf0.001')}/incident_log.parquet").schema
+    source, out, progress = (f"{tmp_path}/{name}" for name in ("landing", "out", "progress"))
+
+    def land(*rows):
+        made = [{"id": i, "start_datetime": start, "address": address} for i, start, address in rows]
+        spark.createDataFrame([tuple(r.get(c) for c in columns.fieldNames()) for r in made], columns).coalesce(1).write.mode("append").parquet(source)
+        return ingest_stream.run(spark, source, columns, out, progress)
+
+    def keys(result):
+        return {(r["row_key"], r["address"]) for r in result.clean.collect()}
+
+    day = "2024-03-01 10:00:00+00"
+    assert keys(ingest_stream.current(spark, out, columns)) == set()
+    land(("a", day, "m"), ("b", day, "x"), ("c", None, "lost"), (None, day, "lost"))
+    second = land(("a", day, "k"), ("d", day, "y"), ("c", day, "found"))
+    assert keys(second) == {("a:1", "k"), ("a:2", "m"), ("b:1", "x"), ("c:1", "found"), ("d:1", "y")}
+    last = land(("a", day, "l"), ("a", day, "l"))
+    assert keys(last) == {("a:1", "k"), ("a:2", "l"), ("a:3", "l"), ("a:4", "m"), ("b:1", "x"), ("c:1", "found"), ("d:1", "y")}
+    assert last.clean.count() == 7 and last.quarantine.filter("not kept").count() == 2
+    assert last.report.first()["total_rows"] == 9
+    written = spark.read.parquet(f"{out}/rows/batch=000000002")
+    assert {r["event_id"] for r in written.collect()} == {"a"}
+
+
 EVENT = "struct<title:string,kind:string,venue:string,start:string,end:string,closure:boolean,priority:string,lat:double,lon:double>"
 
 
