@@ -4,6 +4,7 @@ rows that one run over all drops gives."""
 from __future__ import annotations
 
 import datetime as dt
+import glob
 import hashlib
 import os
 
@@ -102,3 +103,8 @@ def test_seen_store_keeps_the_earliest_row_of_every_id(spark, tmp_path):
     land(8, 7)
     run()
     assert held() == {(None, "first", 5, 2), (None, "late", 7, 1)}
+    land(9, 9, event("walk"), event("match"))
+    land(10, 2, event("match", "latest"))
+    run()
+    assert held() == {(None, "first", 5, 2), (None, "latest", 10, 1)}
+    assert spark.read.parquet(*glob.glob(f"{out}/store/batch=*/bucket=*")).count() == 4  # repeats are not stored
