@@ -12,8 +12,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from roadplan.functions.text import parse_double, parse_timestamp
-from roadplan.operators import proximity
+from roadplan.operators import analogs, proximity
 from roadplan.operators.analogs import retrieve_analogs
+from roadplan.operators.ingest import ingest_events
 from roadplan.operators.numbering import number_within_groups
 from roadplan.operators.planning import allocation
 from roadplan.operators.proximity import ProximitySpec, count_earlier_neighbours, neighbour_pairs
@@ -193,9 +194,32 @@ def brute_analogs(queries, pool, k=5):
     return res
 
 
-@pytest.mark.parametrize("missing, spread", [(0.08, 0.05), (0.2, 0.6)])
-def test_analogs_match_brute_force(spark, missing, spread):
-    """Also with many incidents without coordinates, and with far apart ones."""
+def test_larger_pools_are_searched_in_finer_steps():
+    first = [analogs.MAX_SIM - analogs.thresholds_for(n)[0] for n in (40_000, 400_000, 4_000_000)]
+    assert first[0] == 1.0 and first[1] < 0.02 and first[2] == pytest.approx(first[1] / 10)
+    steps = analogs.thresholds_for(4_000_000)
+    assert list(steps) == sorted(steps, reverse=True)
+
+
+def test_ingest_leaves_whole_rows_in_place(spark):
+    """Only the few rows whose ids repeat are shuffled, also if Spark expects many ids."""
+    columns = ["id", "event_type", "latitude", "longitude", "event_cause", "requires_road_closure", "start_datetime"]
+    rows = [(f"i{n % 9}", "planned", "12.9", "77.6", "protest", "TRUE", "2024-02-04 08:56:38+00") for n in range(10)]
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        clean = ingest_events(spark.createDataFrame(rows, columns)).clean
+        plan = clean._jdf.queryExecution().optimizedPlan().toString()
+        assert sorted(r["row_key"] for r in clean.collect()) == sorted([*(f"i{n}:1" for n in range(9)), "i0:2"])
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "rightHint=(strategy=broadcast)" in plan
+
+
+@pytest.mark.parametrize("missing, spread, pool_size", [(0.08, 0.05, 0), (0.2, 0.6, 0), (0.08, 0.05, 1_000_000)])
+def test_analogs_match_brute_force(spark, monkeypatch, missing, spread, pool_size):
+    """Also with many incidents without coordinates, with far apart ones, and in the steps of a large pool."""
+    steps = analogs.thresholds_for(pool_size)
+    monkeypatch.setattr(analogs, "thresholds_for", lambda _: steps)
     rnd = random.Random(3)
     causes = ["vehicle_breakdown", "accident", "protest"]
     rows = []
