@@ -194,6 +194,21 @@ def brute_analogs(queries, pool, k=5):
     return res
 
 
+def test_cells_inside_the_radius_are_told_without_distances(spark):
+    """Only cells whose corners all lie within it, and the incident's own cell always."""
+    spec, width = ProximitySpec(cells_per_radius=2), 360 / 26_000
+    rows = [(lat, lon, int((lat + 90) / spec.band_deg) + b, (int((lon + 180) / width) + j) % 26_000, 26_000)
+            for lat, lon in [(12.9, 77.6), (-12.9, -179.9999), (0.001, 179.9999)] for b in (-2, -1, 0, 1, 2) for j in (-2, -1, 0, 1, 2)]
+    cells = spark.createDataFrame(rows, "q_lat double, q_lon double, band long, lon_idx long, n_lon long")
+    assert "asin" not in str(proximity._inside(spec)).lower()
+    inside = {tuple(r)[:5] for r in cells.filter(proximity._inside(spec)).collect()}
+    for row in rows:
+        lat, lon, band, at, _ = row
+        far = max(hav((lat, lon), ((band + y) * spec.band_deg - 90, (at + x) * width - 180)) for x in (0, 1) for y in (0, 1))
+        assert (row in inside) <= (far <= spec.radius_km)
+        assert (row in inside) >= (far <= spec.radius_km * 0.999)
+
+
 def test_larger_pools_are_searched_in_finer_steps():
     first = [analogs.MAX_SIM - analogs.thresholds_for(n)[0] for n in (40_000, 400_000, 4_000_000)]
     assert first[0] == 1.0 and first[1] < 0.02 and first[2] == pytest.approx(first[1] / 10)
