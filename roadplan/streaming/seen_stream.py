@@ -47,10 +47,17 @@ def _held(spark: SparkSession, store: str, last_batch: int, buckets: list[int] |
     return rows.join(replaced, "id", "left").filter("replaced_in is null or batch = replaced_in")
 
 
+def stored_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ids of the initial store, for joins by shuffle: broadcast, all of them would pass
+    the driver in every batch."""
+    ids = read_table(spark, data_dir, "seen_store").select("id").filter(F.col("id").isNotNull()).distinct()
+    return ids.hint("shuffle_hash")
+
+
 def start(spark: SparkSession, data_dir: str, source: str, out_dir: str, checkpoint: str, max_files: int = 1):
     schema = read_table(spark, data_dir, "feed_drops").schema
     geocode = geocode_lookup(read_table(spark, data_dir, "geocode_cache"))
-    stored = read_table(spark, data_dir, "seen_store").select("id").filter(F.col("id").isNotNull()).distinct()
+    stored = stored_ids(spark, data_dir)
 
     store = os.path.join(out_dir, "store")
 
@@ -62,7 +69,7 @@ def start(spark: SparkSession, data_dir: str, source: str, out_dir: str, checkpo
             fresh = earliest.withColumn("replaces", F.lit(False))
         else:
             touched = [r["bucket"] for r in earliest.select("bucket").distinct().collect()]
-            held = _held(spark, store, batch_id - 1, touched).select("id", F.struct(*OCCURRENCE).alias("held"))
+            held = _held(spark, store, batch_id - 1, touched).select("id", F.struct(*OCCURRENCE).alias("held")).hint("shuffle_hash")
             fresh = (earliest.join(held, "id", "left").filter(F.col("held").isNull() | (F.struct(*OCCURRENCE) < F.col("held")))
                      .withColumn("replaces", F.col("held").isNotNull()).drop("held"))
         fresh.hint("rebalance", "bucket").write.mode("overwrite").partitionBy("bucket").parquet(batch_path(store, batch_id))

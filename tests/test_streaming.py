@@ -108,3 +108,10 @@ def test_seen_store_keeps_the_earliest_row_of_every_id(spark, tmp_path):
     run()
     assert held() == {(None, "first", 5, 2), (None, "latest", 10, 1)}
     assert spark.read.parquet(*glob.glob(f"{out}/store/batch=*/bucket=*")).count() == 4  # repeats are not stored
+
+
+def test_stored_ids_are_not_broadcast(spark, tmp_path):
+    spark.createDataFrame([("a",), ("b",), (None,)], "id string").write.parquet(str(tmp_path / "seen_store.parquet"))
+    new = spark.createDataFrame([("b",), ("c",)], "id string").join(seen_stream.stored_ids(spark, str(tmp_path)), "id", "left_anti")
+    assert "Broadcast" not in new._jdf.queryExecution().executedPlan().toString()
+    assert [r["id"] for r in new.collect()] == ["c"]
