@@ -11,10 +11,10 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from roadplan.functions.text import parse_double, parse_timestamp
+from roadplan.functions.text import NUMBER, parse_double, parse_timestamp
 from roadplan.operators import analogs, proximity
 from roadplan.operators.analogs import retrieve_analogs
-from roadplan.operators.ingest import ingest_events
+from roadplan.operators.ingest import flag_rows, ingest_events
 from roadplan.operators.numbering import number_within_groups
 from roadplan.operators.planning import allocation
 from roadplan.operators.proximity import ProximitySpec, count_earlier_neighbours, neighbour_pairs
@@ -230,6 +230,17 @@ def test_ingest_leaves_whole_rows_in_place(spark):
     assert "rightHint=(strategy=broadcast)" in plan
 
 
+def test_coordinates_are_parsed_once(spark):
+    """However many rules look at a number, its text is matched for one value only."""
+    raw = spark.createDataFrame(
+        [("i1", "12.9", "77.6", "0", "0", "planned", "protest", "2024-02-04 08:56:38+00")],
+        ["id", "latitude", "longitude", "endlatitude", "endlongitude", "event_type", "event_cause", "start_datetime"])
+    flagged = flag_rows(raw).select("lat", "lon", "end_lat", "end_lon", "bad_coordinates")
+    assert tuple(flagged.first()) == (12.9, 77.6, None, None, False)
+    matches = flagged._jdf.queryExecution().optimizedPlan().toString().count(NUMBER)
+    assert matches <= 2 * 4  # the value, and the test that it is finite
+
+
 @pytest.mark.parametrize("missing, spread, pool_size", [(0.08, 0.05, 0), (0.2, 0.6, 0), (0.08, 0.05, 1_000_000)])
 def test_analogs_match_brute_force(spark, monkeypatch, missing, spread, pool_size):
     """Also with many incidents without coordinates, with far apart ones, and in the steps of a large pool."""
