@@ -241,6 +241,21 @@ def test_coordinates_are_parsed_once(spark):
     assert matches <= 2 * 4  # the value, and the test that it is finite
 
 
+def test_queries_are_not_repeated_for_time_buckets(points, monkeypatch):
+    """A query has a row for each cell around; the bucket before comes with the data."""
+    _, df = points
+    seen, in_blocks = [], proximity._in_blocks
+
+    def spy(probes, cells, *rest):
+        seen.append((probes.count(), probes.select("q_rk", "band", "lon_idx").distinct().count()))
+        return in_blocks(probes, cells, *rest)
+
+    monkeypatch.setattr(proximity, "BLOCK_ROWS", 20)
+    monkeypatch.setattr(proximity, "_in_blocks", spy)
+    neighbour_pairs(df, df, ProximitySpec(3.0, 3.0))
+    assert seen and all(rows == cells for rows, cells in seen)
+
+
 @pytest.mark.parametrize("missing, spread, pool_size", [(0.08, 0.05, 0), (0.2, 0.6, 0), (0.08, 0.05, 1_000_000)])
 def test_analogs_match_brute_force(spark, monkeypatch, missing, spread, pool_size):
     """Also with many incidents without coordinates, with far apart ones, and in the steps of a large pool."""
