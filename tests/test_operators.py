@@ -216,6 +216,21 @@ def test_larger_pools_are_searched_in_finer_steps():
     assert list(steps) == sorted(steps, reverse=True)
 
 
+def test_open_queries_meet_few_groups_of_candidates(spark):
+    """A query is in at most four cells and two blocks of hours for each set of differing categories,
+    and candidates that no open query asks for are dropped before they are joined."""
+    rows = [(f"r{n}", T0 + dt.timedelta(hours=n), "accident", False, "Corridor 1", 12.9 + n, 77.6) for n in range(24)]
+    df = spark.createDataFrame(rows, "row_key string, start_dt timestamp, event_cause string, "
+                                     "requires_road_closure boolean, corridor string, lat double, lon double")
+    q, c = analogs._prepare(df, "q_", []), analogs._prepare(df, "c_", [])
+    for threshold in analogs.thresholds_for(4_000_000):
+        most = analogs._keyed(q, "q_", threshold).groupBy("q_rk", "differing").count().agg(F.max("count")).first()[0]
+        assert most <= 8
+    keys = ["differing", "same", "at", "band", "lon_idx"]
+    asked = analogs._keyed(q.filter("q_rk = 'r3'"), "q_", 10.4)
+    assert [r["c_rk"] for r in analogs._asked_for(analogs._keyed(c, "c_", 10.4), asked, keys).collect()] == ["r3"]
+
+
 def test_ingest_leaves_whole_rows_in_place(spark):
     """Only the few rows whose ids repeat are shuffled, also if Spark expects many ids."""
     columns = ["id", "event_type", "latitude", "longitude", "event_cause", "requires_road_closure", "start_datetime"]
