@@ -231,6 +231,22 @@ def test_open_queries_meet_few_groups_of_candidates(spark):
     assert [r["c_rk"] for r in analogs._asked_for(analogs._keyed(c, "c_", 10.4), asked, keys).collect()] == ["r3"]
 
 
+def test_crowded_places_send_only_the_best_analogs(spark, monkeypatch):
+    """However many candidates a query has nearby, k of each block leave the task that compares them,
+    and a large pool takes hardly more steps than a small one."""
+    assert len(analogs.thresholds_for(400_000_000)) <= len(analogs.THRESHOLDS) + 1
+    rows = [(f"r{n:02d}", T0 + dt.timedelta(days=7 * (n % 3)), "accident", False, "Corridor 1", 12.9 + n * 1e-4, 77.6) for n in range(60)]
+    df = spark.createDataFrame(rows, "row_key string, start_dt timestamp, event_cause string, "
+                                     "requires_road_closure boolean, corridor string, lat double, lon double")
+    q = analogs._prepare(df.filter("row_key = 'r02'"), "q_", []).withColumn("q_id", F.lit(2).cast("long"))
+    c = analogs._prepare(df, "c_", []).withColumn("c_id", F.substring("c_rk", 2, 2).cast("long"))
+    monkeypatch.setattr(analogs, "BLOCK_ROWS", 20)
+    near = analogs._near_above(q, c, 9.5, 5).collect()
+    assert 5 <= len(near) <= 3 * 5
+    best = sorted(near, key=lambda r: (-r["sim_r"], r["c_id"]))[:5]
+    assert [r["c_id"] for r in best] == [1, 3, 0, 4, 6]  # r02, r05 and so on do not start before it
+
+
 def test_ingest_leaves_whole_rows_in_place(spark):
     """Only the few rows whose ids repeat are shuffled, also if Spark expects many ids."""
     columns = ["id", "event_type", "latitude", "longitude", "event_cause", "requires_road_closure", "start_datetime"]
