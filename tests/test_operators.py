@@ -101,6 +101,16 @@ def test_counts_match_brute_force(points, k):
     assert all(got[key] == expected.get(key, 0) for key in got)
 
 
+@pytest.mark.parametrize("crowd", [20, 20_000])
+def test_timelines_serve_crowded_cells_only(points, monkeypatch, crowd):
+    """Elsewhere incidents are compared in place, without a sorted timeline of every cell around them."""
+    rows, df = points
+    monkeypatch.setattr(proximity, "CROWDED", crowd)
+    counts = count_earlier_neighbours(df, df, ProximitySpec(3.0, 3.0, cells_per_radius=2))
+    assert ("Window" in counts._jdf.queryExecution().optimizedPlan().toString()) == (crowd == 20)
+    assert sum(r["concurrent_events"] for r in counts.collect()) == len(brute_pairs(rows))
+
+
 def two_pass(scores_rank_order, pool, lo=1, hi=4):
     """Literal greedy: everyone reached gets the minimum, leftovers top up
     the best-ranked rows to the maximum."""
